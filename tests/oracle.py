@@ -32,7 +32,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{round(v, 9):.9g}")
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):
