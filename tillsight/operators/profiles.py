@@ -315,3 +315,27 @@ def category_penetration_approx(labelled: DataFrame, start=None, end=None,
     lines = in_window(labelled, start, end)
     return (lines.groupBy(unknown_bucket(F.col("maincat_clean")).alias("category"), "customer_tag")
             .agg(F.approx_count_distinct("vip_main_no", rsd).alias("customers_approx")))
+
+
+def tag_profile(labelled: DataFrame, tag_tables: dict[str, DataFrame], start=None, end=None) -> DataFrame:
+    """Amount, quantity and customers per (tag set, tag, label).
+
+    Each tag table (one row per item text) is joined on item_desc; every
+    entry of the tag list is one row, and lines without a tag count under
+    'Unknown'.  All tag sets are unioned into one aggregation.
+    """
+    lines = in_window(labelled, start, end)
+    parts = []
+    for tag_set, tags in tag_tables.items():
+        joined = lookup_join(lines, tags.select("item_desc", "tags"), "item_desc", "left")
+        parts.append(joined.select(
+            F.lit(tag_set).alias("tag_set"),
+            F.explode_outer("tags").alias("tag"),
+            "customer_tag", "vip_main_no", "net_amt_hkd", "sold_qty"))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return (stacked.groupBy("tag_set", F.coalesce(F.col("tag"), F.lit("Unknown")).alias("tag"), "customer_tag")
+            .agg(*_measures())
+            .select("tag_set", "tag", "customer_tag",
+                    F.col("amount").cast("decimal(20,0)").alias("amount"), "qty", "customers"))

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators import cross_category as CC
+from tillsight.operators import new_joiners as NJ
 from tillsight.operators import profiles as P
+from tillsight.operators.joins import lookup_join
 from tillsight.plans.config import DEFAULT_RUN, RunConfig
-from tillsight.plans.mart_jobs import build_first_purchase, build_labelled_sales, latest_sku_version
+from tillsight.plans.feature_jobs import build_category_tags, build_item_tags
+from tillsight.plans.mart_jobs import (
+    build_first_purchase, build_labelled_sales, build_sales_mart, latest_sku_version)
 
 
 def _ls(spark, tables_dir, cfg, exclude_staff=None):
@@ -117,3 +122,93 @@ def category_penetration_approx(spark: SparkSession, tables_dir: str,
                                 cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Approximate distinct customers per main category and label."""
     return P.category_penetration_approx(_ls(spark, tables_dir, cfg), cfg.start, cfg.end)
+
+
+# new-joiner profile ---------------------------------------------------------
+
+def _flags(spark, tables_dir, cfg):
+    return NJ.new_joiner_flag(build_first_purchase(spark, tables_dir, cfg), cfg.new_joiner_cutoff)
+
+
+def _nj_sales(spark, tables_dir, cfg):
+    return NJ.new_joiner_sales(_ls(spark, tables_dir, cfg, exclude_staff=True),
+                               _flags(spark, tables_dir, cfg))
+
+
+def new_joiner_flag(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """New-joiner flag per customer with a first purchase."""
+    return _flags(spark, tables_dir, cfg)
+
+
+def new_joiner_sales(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Labelled, non-staff lines of new joiners."""
+    return _nj_sales(spark, tables_dir, cfg).select(*NJ.NEW_JOINER_COLUMNS)
+
+
+def new_joiner_share(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Customers per new-joiner flag and label in the window."""
+    return NJ.new_joiner_share(_ls(spark, tables_dir, cfg, exclude_staff=True),
+                               _flags(spark, tables_dir, cfg), cfg.start, cfg.end)
+
+
+def new_joiner_repeat_distribution(spark: SparkSession, tables_dir: str,
+                                   cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """New joiners per visit count and label."""
+    return NJ.new_joiner_repeat_distribution(_nj_sales(spark, tables_dir, cfg), cfg.start, cfg.end)
+
+
+def new_joiner_repeat_sales(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Spend per main category of new joiners with more than one visit."""
+    return NJ.new_joiner_repeat_sales(_nj_sales(spark, tables_dir, cfg), cfg.start, cfg.end)
+
+
+def new_joiner_first_day_items(spark: SparkSession, tables_dir: str,
+                               cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Items bought by new joiners on their first purchase day."""
+    return NJ.new_joiner_first_day_items(_nj_sales(spark, tables_dir, cfg),
+                                         build_first_purchase(spark, tables_dir, cfg))
+
+
+def new_joiner_category_penetration(spark: SparkSession, tables_dir: str,
+                                    cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Distinct new joiners per category level, category and label."""
+    return NJ.new_joiner_category_penetration(_nj_sales(spark, tables_dir, cfg))
+
+
+# cross-category matrices ------------------------------------------------------
+
+def cross_category_customers(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Main category x main category customers per label, with margins."""
+    return CC.cross_matrix(P.in_window(_ls(spark, tables_dir, cfg), cfg.start, cfg.end), "maincat_clean")
+
+
+def cross_category_amount(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Main category x main category spend over line pairs per label."""
+    return CC.cross_matrix(P.in_window(_ls(spark, tables_dir, cfg), cfg.start, cfg.end),
+                           "maincat_clean", amount="net_amt_hkd")
+
+
+def cross_subcat_customers(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Main-sub x main-sub category customers per label, with margins."""
+    return CC.cross_matrix(P.in_window(_ls(spark, tables_dir, cfg), cfg.start, cfg.end), "main_sub")
+
+
+def _tagged_lines(spark, tables_dir, cfg, tag_table):
+    ls = P.in_window(_ls(spark, tables_dir, cfg), cfg.start, cfg.end)
+    joined = lookup_join(ls, tag_table.select("item_desc", "tags"), "item_desc", "inner")
+    return joined.select("*", F.explode("tags").alias("tag"))
+
+
+def cross_tag_customers(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Tag x tag customers per label (category tag set), with margins."""
+    tags = build_category_tags(spark, tables_dir, cfg)
+    return CC.cross_matrix(_tagged_lines(spark, tables_dir, cfg, tags), "tag")
+
+
+def tag_profile(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Amount, quantity and customers per tag and label, for both tag sets."""
+    ls = _ls(spark, tables_dir, cfg)
+    mart = build_sales_mart(spark, tables_dir, cfg)
+    return P.tag_profile(ls, {"item": build_item_tags(spark, tables_dir, cfg, mart),
+                              "category": build_category_tags(spark, tables_dir, cfg, mart)},
+                         cfg.start, cfg.end)

@@ -79,4 +79,33 @@ feature_standardise AS (
   SELECT m.vip_main_no, m.feature,
          CASE WHEN s.std > 0 THEN (CAST(m.qty AS DOUBLE) - s.mean) / s.std ELSE 0.0 END AS value
   FROM kept_matrix m JOIN feature_stats s USING (feature)
+),
+nj_flags AS (
+  SELECT vip_main_no, first_pur_cm,
+         CASE WHEN first_pur_cm >= DATE '$cutoff' THEN 1 ELSE 0 END AS new_joiner_flag
+  FROM first_purchase
+),
+labelled_no_staff AS (
+  SELECT * FROM labelled_sales_full WHERE sales_staff_flag IS NULL OR sales_staff_flag <> 'Y'
+),
+nj_sales AS (
+  SELECT * FROM labelled_no_staff
+  WHERE vip_main_no IN (SELECT vip_main_no FROM nj_flags WHERE new_joiner_flag = 1)
+),
+nj_window AS (
+  SELECT * FROM nj_sales WHERE order_date BETWEEN DATE '$start' AND DATE '$end'
+),
+nj_visits AS (
+  SELECT vip_main_no, customer_tag, count(DISTINCT (order_date, shop_code)) AS visits
+  FROM nj_window
+  WHERE vip_main_no IS NOT NULL AND order_date IS NOT NULL AND shop_code IS NOT NULL
+  GROUP BY vip_main_no, customer_tag
+),
+cross_lines AS (
+  SELECT row_number() OVER () AS line_id, customer_tag, vip_main_no, maincat_clean, main_sub, net_amt_hkd
+  FROM window_sales
+),
+tagged_window AS (
+  SELECT w.customer_tag, w.vip_main_no, unnest(t.tags) AS tag
+  FROM window_sales w JOIN category_tags t ON w.item_desc = t.item_desc
 )
