@@ -29,7 +29,7 @@ def reference_query(name: str, cfg: RunConfig = DEFAULT_RUN, **params) -> str:
     values = {
         "start": cfg.start.isoformat(), "end": cfg.end.isoformat(), "brand": cfg.brand,
         "region": cfg.region, "as_of": cfg.end.isoformat(),
-        "cutoff": cfg.new_joiner_cutoff.isoformat(),
+        "cutoff": cfg.new_joiner_cutoff.isoformat(), "run_date": cfg.as_of.isoformat(),
     }
     values.update({k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in params.items()})
     views = []
