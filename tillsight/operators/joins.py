@@ -3,11 +3,14 @@
 A lookup side is broadcast only after its row count has been measured and
 found below a bound; above the bound the join stays a shuffle join, where
 adaptive execution splits hot keys (for example a shared counter card that
-carries a large share of all lines) into several tasks.
+carries a large share of all lines) into several tasks.  Several lookups of
+one job are measured together, as concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +27,21 @@ def small_enough_to_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_R
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_join(fact: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a large fact frame to a lookup frame.
+def prepare_lookups(*lookups: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """Return the lookups, each marked for broadcast when measured small.
 
-    The lookup is broadcast when its measured size is under ``max_rows``;
-    otherwise Spark plans a shuffle join (skew-aware under adaptive execution).
+    The measurements run concurrently; a lookup above the bound is returned
+    unmarked and joins by shuffle.
     """
-    if small_enough_to_broadcast(lookup, max_rows):
-        lookup = F.broadcast(lookup)
+    if not lookups:
+        return []
+    with ThreadPoolExecutor(max_workers=len(lookups)) as pool:
+        small = list(pool.map(lambda d: small_enough_to_broadcast(d, max_rows), lookups))
+    return [F.broadcast(d) if s else d for d, s in zip(lookups, small)]
+
+
+def lookup_join(fact: DataFrame, lookup: DataFrame, on, how: str = "left",
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a large fact frame to a lookup frame measured on the spot."""
+    (lookup,) = prepare_lookups(lookup, max_rows=max_rows)
     return fact.join(lookup, on, how)
