@@ -24,8 +24,12 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.endswith("_views"))
 
 
-def reference_query(name: str, cfg: RunConfig = DEFAULT_RUN, **params) -> str:
-    """Full DuckDB statement for job ``name`` with the run's parameters."""
+def reference_query(name: str, cfg: RunConfig = DEFAULT_RUN, body: str | None = None, **params) -> str:
+    """Full DuckDB statement for job ``name`` with the run's parameters.
+
+    ``body`` replaces the job's own final ``SELECT`` (for statements kept
+    elsewhere that build on the shared named subqueries).
+    """
     values = {
         "start": cfg.start.isoformat(), "end": cfg.end.isoformat(), "brand": cfg.brand,
         "region": cfg.region, "as_of": cfg.end.isoformat(),
@@ -39,5 +43,6 @@ def reference_query(name: str, cfg: RunConfig = DEFAULT_RUN, **params) -> str:
             text = "\n".join(line for line in p.read_text().splitlines()
                              if not line.lstrip().startswith("--"))
             views.append(text.strip().rstrip(","))
-    body = (_HERE / f"{name}.sql").read_text()
+    if body is None:
+        body = (_HERE / f"{name}.sql").read_text()
     return Template("WITH " + ",\n".join(views) + "\n" + body).substitute(values)
