@@ -93,14 +93,17 @@ def build_feature_matrix(spark: SparkSession, tables_dir: str, cfg: RunConfig =
                          out_dir: str | None = None) -> FeatureMatrix:
     """Sparse feature rows of all four families, written once and re-read.
 
-    Writing the sparse rows cuts the lineage: the sweep, training and
-    scoring steps read them from storage instead of re-running the mart.
+    The mart feeds both the feature lines and the item tagging, so it is
+    written once and both read it back; writing the sparse rows cuts the
+    lineage again, so the sweep, training and scoring steps read them from
+    storage instead of re-running the mart.
     """
-    mart = build_sales_mart(spark, tables_dir, cfg)
+    out_dir = out_dir or work_dir(spark, "feature_matrix")
+    write_table(build_sales_mart(spark, tables_dir, cfg), f"{out_dir}/mart")
+    mart = spark.read.parquet(f"{out_dir}/mart")
     sales = FE.feature_sales(mart)
     cat = FE.category_qty_features(sales)
     tags = FE.tag_qty_features(sales, build_item_tags(spark, tables_dir, cfg, mart))
-    out_dir = out_dir or work_dir(spark, "feature_matrix")
     write_table(cat.unionByName(tags), f"{out_dir}/sparse", partition_by=["family"])
     long = spark.read.parquet(f"{out_dir}/sparse")
     customers = FE.feature_customers(long)
