@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tillsight.functions.tagging import ordered_keywords
@@ -163,12 +165,20 @@ def test_rollup_total_is_not_confused_with_null_code(spark):
     assert got == {(1, False): (1, 1), (None, False): (2, 1), (None, True): (3, 2)}
 
 
-def test_cross_matrix_equals_brute_force_pairs(spark):
+@pytest.mark.parametrize("batch_rows", [10_000, 1])
+def test_cross_matrix_equals_brute_force_pairs(spark, batch_rows):
     lines = [("T", "A", "x", 10), ("T", "A", "x", 5), ("T", "A", "y", 1), ("T", "B", "y", 7),
-             ("T", "B", "z", None), ("U", "C", "x", 3), ("T", "A", None, 4)]
-    df = spark.createDataFrame([r[:3] + (None if r[3] is None else Decimal(r[3]),) for r in lines], "customer_tag string, vip_main_no string, cat string, amt decimal(10,0)")
-    cust = {(r.customer_tag, r.cat_x, r.cat_y): r.customers for r in CC.cross_matrix(df, "cat").collect()}
-    amt = {(r.customer_tag, r.cat_x, r.cat_y): r.amount for r in CC.cross_matrix(df, "cat", "amt").collect()}
+             ("T", "B", "z", None), ("U", "C", "x", 3), ("T", "A", None, 4),
+             ("T", "D", "x", 2), ("T", "D", "z", 6), (None, "E", "y", 8), (None, "F", "y", 1)]
+    df = spark.createDataFrame([r[:3] + (None if r[3] is None else Decimal(r[3]),) for r in lines],
+                               "customer_tag string, vip_main_no string, cat string, amt decimal(10,0)")
+    df = df.repartition(2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        cust = {(r.customer_tag, r.cat_x, r.cat_y): r.customers for r in CC.cross_matrix(df, "cat").collect()}
+        amt = {(r.customer_tag, r.cat_x, r.cat_y): r.amount for r in CC.cross_matrix(df, "cat", "amt").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     kept = [r for r in lines if r[2] is not None]
     want_c, want_a = {}, {}
     for tag in {r[0] for r in kept}:

@@ -98,10 +98,20 @@ def cross_matrix(lines: DataFrame, category: str, amount: str | None = None) ->
     per_customer = (per_cat.groupBy("customer_tag", "vip_main_no")
                     .agg(F.collect_list(F.struct("cat", "m", "s")).alias("cats")))
 
+    keys = ["customer_tag", "cat_x", "cat_y"]
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # a running sum per task, so each task emits one partial matrix per label
+        acc = None
         for pdf in batches:
-            if len(pdf):
-                yield _fold_batch(pdf, with_amount)
+            if not len(pdf):
+                continue
+            part = _fold_batch(pdf, with_amount)
+            acc = part if acc is None else (
+                pd.concat([acc, part], ignore_index=True)
+                .groupby(keys, dropna=False, sort=False, as_index=False).sum())
+        if acc is not None:
+            yield acc
 
     partial = per_customer.mapInPandas(fold, _PARTIAL_SCHEMA)
     summed = (partial.groupBy("customer_tag", "cat_x", "cat_y")
