@@ -51,9 +51,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write a report as one CSV file with a header.
 
-    Reports written this way are small final results (one row per customer
-    at most), so a single output partition is acceptable; the rows are
-    produced by the cluster and only the final file is written by one task.
+    One file is the export format, so one task writes it.  Callers pass a
+    table already written in parallel (or a report-sized aggregate), so that
+    task only copies rows; no upstream computation collapses into it.
     """
     df.coalesce(1).write.mode(mode).option("header", True).csv(path)
     return path
