@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import features as FE
 from tillsight.operators import tagging as TG
 from tillsight.plans.config import DEFAULT_RUN, RunConfig
-from tillsight.plans.mart_jobs import build_first_purchase, build_sales_mart
+from tillsight.plans.mart_jobs import build_first_purchase, build_sales_mart, written_sales_mart
 from tillsight.sources import read_table, work_dir, write_table
 
 
@@ -65,8 +65,11 @@ def category_qty_features(spark: SparkSession, tables_dir: str, cfg: RunConfig =
 
 
 def tag_qty_features(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Quantity per customer and product tag (written)."""
-    mart = build_sales_mart(spark, tables_dir, cfg)
+    """Quantity per customer and product tag (written).
+
+    The mart feeds the feature lines and the tag table; it is written once.
+    """
+    mart = written_sales_mart(spark, tables_dir, cfg)
     long = FE.tag_qty_features(FE.feature_sales(mart), build_item_tags(spark, tables_dir, cfg, mart))
     path = write_table(long.select("vip_main_no", "feature", "qty"), work_dir(spark, "tag_features"))
     return spark.read.parquet(path)

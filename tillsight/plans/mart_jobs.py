@@ -109,12 +109,25 @@ def segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_segments(read_table(spark, tables_dir, "persona_assign"))
 
 
+def written_sales_mart(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Transaction mart written once to a fresh work folder and read back.
+
+    For jobs that use the mart twice (labelled lines and item tags), so the
+    scan, invoice shuffle and dimension joins run once.
+    """
+    path = write_table(build_sales_mart(spark, tables_dir, cfg), work_dir(spark, "mart"))
+    return spark.read.parquet(path)
+
+
 def build_labelled_sales(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN,
-                         exclude_staff: bool | None = None) -> DataFrame:
-    """Labelled mart lines (all columns used by the profiles)."""
+                         exclude_staff: bool | None = None, mart: DataFrame | None = None) -> DataFrame:
+    """Labelled mart lines (all columns used by the profiles).
+
+    ``mart`` reuses a transaction mart already built for these tables.
+    """
     staff = cfg.exclude_staff if exclude_staff is None else exclude_staff
-    return label_lines(build_sales_mart(spark, tables_dir, cfg),
-                       segment_labels(spark, tables_dir), cfg.brand, staff)
+    mart = build_sales_mart(spark, tables_dir, cfg) if mart is None else mart
+    return label_lines(mart, segment_labels(spark, tables_dir), cfg.brand, staff)
 
 
 def labelled_sales(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:

@@ -12,11 +12,11 @@ from tillsight.operators.joins import lookup_join
 from tillsight.plans.config import DEFAULT_RUN, RunConfig
 from tillsight.plans.feature_jobs import build_category_tags, build_item_tags
 from tillsight.plans.mart_jobs import (
-    build_first_purchase, build_labelled_sales, build_sales_mart, latest_sku_version)
+    build_first_purchase, build_labelled_sales, latest_sku_version, written_sales_mart)
 
 
-def _ls(spark, tables_dir, cfg, exclude_staff=None):
-    return build_labelled_sales(spark, tables_dir, cfg, exclude_staff)
+def _ls(spark, tables_dir, cfg, exclude_staff=None, mart=None):
+    return build_labelled_sales(spark, tables_dir, cfg, exclude_staff, mart)
 
 
 def category_profile(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -193,22 +193,32 @@ def cross_subcat_customers(spark: SparkSession, tables_dir: str, cfg: RunConfig
     return CC.cross_matrix(P.in_window(_ls(spark, tables_dir, cfg), cfg.start, cfg.end), "main_sub")
 
 
-def _tagged_lines(spark, tables_dir, cfg, tag_table):
-    ls = P.in_window(_ls(spark, tables_dir, cfg), cfg.start, cfg.end)
+def _tagged_lines(labelled, tag_table, cfg):
+    ls = P.in_window(labelled, cfg.start, cfg.end)
     joined = lookup_join(ls, tag_table.select("item_desc", "tags"), "item_desc", "inner")
     return joined.select("*", F.explode("tags").alias("tag"))
 
 
 def cross_tag_customers(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Tag x tag customers per label (category tag set), with margins."""
-    tags = build_category_tags(spark, tables_dir, cfg)
-    return CC.cross_matrix(_tagged_lines(spark, tables_dir, cfg, tags), "tag")
+    """Tag x tag customers per label (category tag set), with margins.
+
+    The mart feeds both the labelled lines and the tag table, so it is
+    written once and read back for both.
+    """
+    mart = written_sales_mart(spark, tables_dir, cfg)
+    tags = build_category_tags(spark, tables_dir, cfg, mart)
+    labelled = _ls(spark, tables_dir, cfg, mart=mart)
+    return CC.cross_matrix(_tagged_lines(labelled, tags, cfg), "tag")
 
 
 def tag_profile(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Amount, quantity and customers per tag and label, for both tag sets."""
-    ls = _ls(spark, tables_dir, cfg)
-    mart = build_sales_mart(spark, tables_dir, cfg)
+    """Amount, quantity and customers per tag and label, for both tag sets.
+
+    The mart is written once and read back for the labelled lines and both
+    tag tables.
+    """
+    mart = written_sales_mart(spark, tables_dir, cfg)
+    ls = _ls(spark, tables_dir, cfg, mart=mart)
     return P.tag_profile(ls, {"item": build_item_tags(spark, tables_dir, cfg, mart),
                               "category": build_category_tags(spark, tables_dir, cfg, mart)},
                          cfg.start, cfg.end)
