@@ -79,12 +79,15 @@ def start_sales_mart_stream(spark: SparkSession, source: str, card_alias: DataFr
     """Maintain the transaction mart of [start, end] from a line stream.
 
     Per micro-batch: (1) the batch's typed, resolved lines are appended to a
-    line store partitioned by order month (folder per batch id); (2) the
-    order months touched by the batch, and every month holding lines of the
-    batch's invoices, are recomputed from the store: invoice totals over all
-    stored lines of the affected invoices decide the net-zero rule, then the
-    usual scope, dimension joins and distinct; (3) each recomputed month
-    folder of the mart is replaced.  A late line therefore lands in its own
+    line store partitioned by order month (folder per batch id), and its
+    distinct (invoice, month) pairs to a narrow invoice index; (2) the order
+    months touched by the batch, and every month holding lines of the
+    batch's invoices (found in the index), are recomputed from the store:
+    invoice totals over all stored lines of the affected invoices decide the
+    net-zero rule, reading only the month partitions the index names for
+    them, then the usual scope, dimension joins and distinct; (3) each
+    recomputed month folder of the mart is replaced.  No step scans the
+    whole line history; only the two-column index is read in full.  A late line therefore lands in its own
     month and can remove earlier lines of its invoice.
     """
     cats = main_categories.select("maincat_key", "maincat_code", "maincat_desc").distinct()
@@ -93,23 +96,33 @@ def start_sales_mart_stream(spark: SparkSession, source: str, card_alias: DataFr
         M.latest_shop_version(shop_versions, brand))
     (sku,) = prepare_lookups(M.latest_sku_version(sku_versions, cats, measured=True))
     lo, hi = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
-    lines_dir, mart_dir = f"{store_dir}/lines", f"{store_dir}/mart"
+    lines_dir, index_dir, mart_dir = f"{store_dir}/lines", f"{store_dir}/invoice_months", f"{store_dir}/mart"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = M.attach_customer_id(M.typed_sales_lines(batch), pairs, measured=True)
         (typed.withColumn("order_month", _month("order_date"))
-         .write.mode("overwrite").parquet(f"{lines_dir}/batch={batch_id}"))
+         .write.mode("overwrite").partitionBy("order_month").parquet(f"{lines_dir}/batch={batch_id}"))
+        new = spark.read.parquet(f"{lines_dir}/batch={batch_id}")
+        (new.where(F.col("sales_main_key").isNotNull()).select("sales_main_key", "order_month").distinct()
+         .write.mode("overwrite").parquet(f"{index_dir}/batch={batch_id}"))
+        # (invoice, month) pairs of every stored line: a narrow table that
+        # tells which month partitions hold lines of a set of invoices
+        index = spark.read.parquet(index_dir).select("sales_main_key", "order_month")
         store = spark.read.parquet(lines_dir)
-        new = store.where(F.col("batch") == batch_id)
         keys = new.where(F.col("sales_main_key").isNotNull()).select("sales_main_key").distinct()
-        months = (store.join(keys, "sales_main_key", "left_semi").select("order_month")
+        months = (index.join(keys, "sales_main_key", "left_semi").select("order_month")
                   .union(new.select("order_month")).distinct()
                   .where(F.col("order_month").between(lo.strftime("%Y-%m"), hi.strftime("%Y-%m")))
                   .collect())
         for m in sorted(r["order_month"] for r in months):
             month_lines = store.where(F.col("order_month") == m)
-            month_keys = month_lines.where(F.col("sales_main_key").isNotNull()).select("sales_main_key").distinct()
-            keep = M.nonzero_invoices(store.join(month_keys, "sales_main_key", "left_semi"))
+            month_keys = index.where(F.col("order_month") == m).select("sales_main_key").distinct()
+            key_months = [r["order_month"] for r in index.join(month_keys, "sales_main_key", "left_semi")
+                          .select("order_month").distinct().collect()]
+            in_key_months = F.col("order_month").isin(*[k for k in key_months if k is not None])
+            if any(k is None for k in key_months):
+                in_key_months = in_key_months | F.col("order_month").isNull()
+            keep = M.nonzero_invoices(store.where(in_key_months).join(month_keys, "sales_main_key", "left_semi"))
             scoped = month_lines.where(
                 F.col("order_date").between(F.lit(lo), F.lit(hi))
                 & (F.col("shop_brand") == brand) & (F.col("region_key") == region)
