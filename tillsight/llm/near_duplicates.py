@@ -34,6 +34,8 @@ from tillsight.llm.words import mix, text_words
 SMALL = 24
 #: Shingles and sets that one comparison task holds of each of two blocks.
 BLOCK_SHINGLES, BLOCK_SETS = 250_000, 1000
+#: The hash range, a fifth of all, whose shingles are compared first.
+PART = np.uint64((1 << 64) // 5)
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -172,33 +174,51 @@ def _small_entries(features: DataFrame, percent: int, bound: int) -> DataFrame:
         run, "doc_id long, entries array<long>")
 
 
-def _linked(table: pa.Table, percent: int) -> pa.Table:
-    """A spanning forest of the links among the sets of one comparison task."""
-    ids = table["doc_id"].to_numpy()
-    lists = table["shingles"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    owner = np.repeat(np.arange(len(ids)), sizes)
+def _common(lists: pa.ListArray) -> np.ndarray:
+    """Number of common values of each two lists."""
+    count = len(lists)
+    owner = np.repeat(np.arange(count), lists.value_lengths().to_numpy(zero_copy_only=False))
     values, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     shared = np.bincount(column, minlength=len(values)) > 1
     keep = shared[column]
     owner, column = owner[keep], (np.cumsum(shared) - 1)[column[keep]]
-    common = np.zeros((len(ids), len(ids)), np.float32)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    for at in range(0, int(shared.sum()), 4096):
-        a, b = np.searchsorted(column, [at, at + 4096])
-        part = np.zeros((len(ids), 4096), np.float32)
+    common = np.zeros((count, count), np.float32)
+    width = 4096
+    for at in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(column, [at, at + width])
+        part = np.zeros((count, width), np.float32)
         part[owner[a:b], column[a:b] - at] = 1
         common += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - common
-    links = 100 * common.astype(np.int64) >= percent * union.astype(np.int64)
-    root = np.arange(len(ids))
-    rank = np.argsort(np.argsort(ids, kind="stable"))
-    by_rank = np.argsort(rank)
-    label = rank.copy()
+    return common.astype(np.int64)
+
+
+def _possible(table: pa.Table, percent: int) -> pa.Table:
+    """Members that a part of their shingles does not exclude from every link in the group.
+
+    Two sets that differ in more shingles of one hash range than they may differ
+    in altogether cannot be linked.
+    """
+    lists = table["part"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    differ = sizes[:, None] + sizes[None, :] - 2 * _common(lists)
+    whole = table["n"].to_numpy()
+    total = whole[:, None] + whole[None, :]
+    may = differ <= total - 2 * -(-percent * total // (100 + percent))
+    np.fill_diagonal(may, False)
+    return table.select(["doc_id", "pivot"]).filter(pa.array(may.any(1)))
+
+
+def _linked(table: pa.Table, percent: int) -> pa.Table:
+    """A spanning forest of the links among the sets of one comparison task."""
+    ids, sizes = table["doc_id"].to_numpy(), table["n"].to_numpy()
+    common = _common(table["shingles"].combine_chunks())
+    links = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    by_rank = np.argsort(ids, kind="stable")
+    label = np.argsort(by_rank)
     while True:
-        new = np.where(links, label[None, :], len(ids)).min(1)
-        new = np.minimum(new, label)
+        new = np.minimum(np.where(links, label[None, :], len(ids)).min(1), label)
         if (new == label).all():
             break
         label = new
@@ -207,6 +227,20 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[other], "b": root[other]})
 
 
+def _in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of (doc_id, pivot) with their sets, dealt so that each two of a group meet.
+
+    A group is cut into blocks of bounded size; ``i`` and ``j`` name two blocks.
+    """
+    parts = members.join(sets.select("doc_id", "n"), "doc_id").groupBy("pivot").agg(F.greatest(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    return (members.join(parts, "pivot").withColumn("own", own)
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .select("doc_id", "pivot", F.least("own", "with").alias("i"),
+                    F.greatest("own", "with").alias("j")).join(sets, "doc_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text, ...).
 
@@ -249,22 +283,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     def sets(batches):
         for batch in _pieces(batches):
             found = [shingles(w, size) for w in text_words(batch["text"].to_pylist(), lower=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(
-                [len(s) for s in found], pa.int64()), _lists(found)], ["doc_id", "n", "shingles"])
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], pa.array([len(s) for s in found], pa.int64()), _lists(found),
+                _lists([s[:np.searchsorted(s, PART)] for s in found]),
+            ], ["doc_id", "n", "shingles", "part"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     whole = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, n long, shingles array<long>"), "sets")
-
-    sized = members.join(whole.select("doc_id", "n"), "doc_id")
-    parts = sized.groupBy("pivot").agg(F.greatest(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("parts"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    placed = (members.join(parts, "pivot").withColumn("own", own)
-              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-              .select("doc_id", "pivot", F.least("own", "with").alias("i"),
-                      F.greatest("own", "with").alias("j")))
-    edges = placed.join(whole, "doc_id").groupBy("pivot", "i", "j").applyInArrow(
+        sets, "doc_id long, n long, shingles array<long>, part array<long>"), "sets")
+    members = stored(
+        _in_blocks(members, whole.drop("shingles")).groupBy("pivot", "i", "j").applyInArrow(
+            lambda t: _possible(t, percent), "doc_id long, pivot long").distinct(), "members")
+    edges = _in_blocks(members, whole.drop("part")).groupBy("pivot", "i", "j").applyInArrow(
         lambda t: _linked(t, percent), "a long, b long")
 
     joined = connected_components(edges, "a", "b")
