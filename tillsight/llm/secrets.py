@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsight.llm.spans import count_of_kind, spans_text
+
 #: (kind, pattern, group that is measured, least length); kinds in the order of reports.
 DETECTORS = (
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -196,17 +198,10 @@ def secret_spans(text: str | Column) -> Column:
     return _secrets(text)
 
 
-def spans_text(spans: str | Column) -> Column:
-    """An array of spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-
-
 def secrets_of_documents(spark, sf_dir: str) -> DataFrame:
     """Number, digest and places of the secrets in every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = docs.select("doc_id", secret_spans("text").alias("s"))
     return found.select(
-        "doc_id", *(F.size(F.filter("s.base", lambda s, k=k: s["kind"] == k)).cast("long")
-                    .alias(f"n_{k}") for k in KINDS),
+        "doc_id", *(count_of_kind("s.base", k).alias(f"n_{k}") for k in KINDS),
         F.sha2(spans_text("s.base"), 256).alias("base_sha256"), spans_text("s.all").alias("spans"))
