@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
 from tillsight.llm.tables import stored
-from tillsight.llm.words import mix, text_words
+from tillsight.llm.words import LOWER, mix, text_words
 
 #: Sets up to this size may be enumerated; their shingles are kept beside the list entries.
 SMALL = 24
@@ -121,7 +121,7 @@ def shingle_features(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: doc_id, number of shingles, 128-bit fingerprint, list entries, small sets."""
     def run(batches):
         for batch in _pieces(batches):
-            sets = [shingles(w, size) for w in text_words(batch["text"].to_pylist(), lower=True)]
+            sets = [shingles(w, size) for w in text_words(batch["text"].to_pylist(), LOWER)]
             prints = [(int(mix(s).sum(dtype=np.uint64)), int(mix(s ^ _GOLD).sum(dtype=np.uint64)))
                       for s in sets]
             yield pa.RecordBatch.from_arrays([
@@ -282,7 +282,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     def sets(batches):
         for batch in _pieces(batches):
-            found = [shingles(w, size) for w in text_words(batch["text"].to_pylist(), lower=True)]
+            found = [shingles(w, size) for w in text_words(batch["text"].to_pylist(), LOWER)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in found], pa.int64()), _lists(found),
                 _lists([s[:np.searchsorted(s, PART)] for s in found]),

@@ -70,24 +70,29 @@ def buffer_words(buffer: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(starts)
 
 
-def text_words(texts: list[str | None], lower: bool = False) -> Iterator[np.ndarray]:
-    """The word hashes of each text in turn (null: none); ``lower`` folds A-Z only."""
+#: Byte tables for ``text_words``: A-Z as a-z, and the same with ASCII punctuation as blanks.
+LOWER = bytes(range(256)).lower()
+PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)
+
+
+def text_words(texts: list[str | None], fold: bytes | None = None) -> Iterator[np.ndarray]:
+    """The word hashes of each text in turn (null: none), after mapping its bytes by ``fold``."""
     group: list[bytes] = []
     size = 0
     for text in texts:
         data = (text or "").encode("utf-8", "surrogatepass")
         if group and size + len(data) > WINDOW:
-            yield from _group_words(group, lower)
+            yield from _group_words(group, fold)
             group, size = [], 0
         group.append(data)
         size += len(data) + 1
     if group:
-        yield from _group_words(group, lower)
+        yield from _group_words(group, fold)
 
 
-def _group_words(group: list[bytes], lower: bool) -> Iterator[np.ndarray]:
+def _group_words(group: list[bytes], fold: bytes | None) -> Iterator[np.ndarray]:
     buffer = b"\n".join(group)
-    hashes, starts = buffer_words(buffer.lower() if lower else buffer)
+    hashes, starts = buffer_words(buffer.translate(fold) if fold else buffer)
     ends = np.cumsum([len(x) + 1 for x in group])
     cuts = np.searchsorted(starts, ends)
     for a, b in zip(np.concatenate(([0], cuts[:-1])), cuts, strict=True):
