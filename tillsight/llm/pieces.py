@@ -11,9 +11,10 @@ first occurs.  Paths are followed for many words at once.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import re
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,7 @@ class PieceModel:
         self.bytes = {int(self.texts[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.silent = {i for i in range(size) if model.is_control(i)}
         self.unknown = model.unk_id()
-        if any(MARK in t.lstrip(MARK) or "\n" in t and t != "\n" for t in self.ids):
-            raise ValueError("only models whose pieces end before blanks and line feeds can be compiled")
+        self.key = hashlib.sha256(model.serialized_model_proto()).hexdigest()
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
@@ -69,6 +69,11 @@ class PieceModel:
         keys = np.array([int(_hashes(np.array([[*map(ord, t)]], np.uint64), len(t))[0, 0]) for t in self.ids], np.uint64)
         order = np.argsort(keys)
         self._keys, self._arcs = keys[order], np.array(list(self.ids.values()))[order]
+        self._joined = np.zeros((256, 256), bool)     # characters that stand side by side in a piece
+        self._joined[255, :] = self._joined[:, 255] = True   # 255: any other character
+        for text in self.ids:
+            codes = np.minimum([ord(c) for c in text.replace(MARK, " ")], 255)
+            self._joined[codes[:-1], codes[1:]] = True
         self._apart: dict[int, bool] = {}
         self._known: dict[str, list[int]] = {}
 
@@ -120,12 +125,18 @@ class PieceModel:
             out.append(path[::-1])
         return out
 
+    def _words(self, text: str) -> list[str]:
+        """The text cut wherever no piece holds both neighbours, so that its parts are independent."""
+        codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 255)
+        cuts = (np.flatnonzero(~self._joined[codes[:-1], codes[1:]]) + 1).tolist()
+        text = text.replace(" ", MARK)
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
+
     def encode(self, texts: Iterable[str]) -> list[list[int]]:
         """The piece ids of each text."""
         if not hasattr(self, "_known"):
             self._compiled()
-        # no piece spans the start of a run of blanks or a line feed
-        split = [re.findall(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n", MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        split = [self._words(" " + t) if t else [] for t in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
         new: dict[int, list[str]] = {}
@@ -137,7 +148,7 @@ class PieceModel:
                 part = words[at:at + at_once]
                 self._known.update(zip(part, self._encode_words(part), strict=True))
         known = self._known
-        return [[i for w in words for i in known[w]] for words in split]
+        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that piece ids stand for; control pieces stand for nothing."""
@@ -147,6 +158,14 @@ class PieceModel:
         return text[1:] if text.startswith(" ") else text
 
 
+#: Models of this process, so that later tasks use what earlier ones compiled.
+_MODELS: dict[str, PieceModel] = {}
+
+
+def _reused(model: PieceModel) -> PieceModel:
+    return _MODELS.setdefault(model.key, model)
+
+
 def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` characters in each row."""
     out = np.full((len(codes), codes.shape[1] - size + 1), size, np.uint64)
@@ -161,7 +180,7 @@ def piece_ids(text: str | Column, model: PieceModel) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         rows = [ids for at in range(0, len(texts), 500)
-                for ids in model.encode(t or "" for t in texts.slice(at, 500).to_pylist())]
+                for ids in _reused(model).encode(t or "" for t in texts.slice(at, 500).to_pylist())]
         return pa.array(rows, pa.list_(pa.int32()))
 
     return encode(text)
