@@ -195,3 +195,11 @@ def test_cross_matrix_equals_brute_force_pairs(spark, batch_rows):
                     want_a[(tag, x, y)] = Decimal(sum(sums)) if sums else None
     assert cust == want_c
     assert amt == want_a
+
+
+def test_cross_matrix_amounts_beyond_64_bits(spark):
+    big = Decimal(9 * 10**17)
+    df = spark.createDataFrame([("T", "A", c, big) for c in "xy" for _ in range(20)],
+                               "customer_tag string, vip_main_no string, cat string, amt decimal(18,0)")
+    got = {(r.cat_x, r.cat_y): r.amount for r in CC.cross_matrix(df, "cat", "amt").collect()}
+    assert got["x", "y"] == 2 * 20 * 20 * big and got["All", "All"] == 2 * 40 * 40 * big

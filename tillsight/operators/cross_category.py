@@ -9,77 +9,19 @@ per-customer category vectors:
     amount(x, y)    = sum_c  s[c,x] * m[c,y] + m[c,x] * s[c,y]
 
 with b = bought indicator, m = lines with an amount, s = summed amount.
-So the lines are first reduced to one row per (label, customer) holding
-its categories (bounded by the category count, however many lines the
-customer has), then each Arrow batch of customers is folded into partial
-K x K matrices with numpy, and the partial matrices are summed by cell.
-No line pairs or category pairs are materialised as rows, and a customer
-with a huge share of all lines is just one row.
+So the lines are first reduced to one row per (label, customer) holding its
+categories (bounded by the category count, however many lines the customer
+has).  Pairs of these categories are then summed by cell, first within each
+task.  Amounts are decimals, so busy customers cannot overflow a sum.  No line
+pairs are materialised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ALL = "All"
-_PARTIAL_SCHEMA = ("customer_tag string, cat_x string, cat_y string, customers long, "
-                   "amount long, amount_pairs long")
-
-
-def _fold_batch(pdf: pd.DataFrame, with_amount: bool) -> pd.DataFrame:
-    """Partial matrices (with margins) of one batch of customers."""
-    out = []
-    for tag, grp in pdf.groupby("customer_tag", dropna=False, sort=False):
-        cats_col = grp["cats"].tolist()
-        names = sorted({e["cat"] for cats in cats_col for e in cats})
-        index = {c: i for i, c in enumerate(names)}
-        k, n = len(names), len(cats_col)
-        b = np.zeros((n, k), dtype=np.int64)
-        m = np.zeros((n, k), dtype=np.int64)
-        s = np.zeros((n, k), dtype=np.int64)
-        for r, cats in enumerate(cats_col):
-            for e in cats:
-                j = index[e["cat"]]
-                b[r, j] = 1
-                if with_amount:
-                    m[r, j] = e["m"]
-                    s[r, j] = e["s"]
-        counts = b.T @ b
-        if with_amount:
-            amount = s.T @ m + m.T @ s
-            pairs = m.T @ m
-            m_tot, s_tot = m.sum(axis=1), s.sum(axis=1)
-            amount_x_all = s.T @ m_tot + m.T @ s_tot
-            pairs_x_all = m.T @ m_tot
-            amount_all = int(2 * (m_tot * s_tot).sum())
-            pairs_all = int((m_tot * m_tot).sum())
-        else:
-            amount = pairs = np.zeros((k, k), dtype=np.int64)
-            amount_x_all = pairs_x_all = np.zeros(k, dtype=np.int64)
-            amount_all = pairs_all = 0
-        xs, ys = np.nonzero(counts)
-        cells = pd.DataFrame({
-            "customer_tag": tag, "cat_x": [names[i] for i in xs], "cat_y": [names[j] for j in ys],
-            "customers": counts[xs, ys], "amount": amount[xs, ys], "amount_pairs": pairs[xs, ys]})
-        buyers = b.sum(axis=0)
-        present = np.nonzero(buyers)[0]
-        cat_names = [names[i] for i in present]
-        margin_x = pd.DataFrame({
-            "customer_tag": tag, "cat_x": cat_names, "cat_y": ALL, "customers": buyers[present],
-            "amount": amount_x_all[present], "amount_pairs": pairs_x_all[present]})
-        margin_y = margin_x.rename(columns={"cat_x": "cat_y", "cat_y": "cat_x"})
-        total = pd.DataFrame({"customer_tag": [tag], "cat_x": [ALL], "cat_y": [ALL],
-                              "customers": [n], "amount": [amount_all], "amount_pairs": [pairs_all]})
-        out.extend([cells, margin_x, margin_y, total])
-    if not out:
-        return pd.DataFrame({c: [] for c in ("customer_tag", "cat_x", "cat_y", "customers",
-                                             "amount", "amount_pairs")})
-    return pd.concat(out, ignore_index=True)
 
 
 def cross_matrix(lines: DataFrame, category: str, amount: str | None = None) -> DataFrame:
@@ -94,31 +36,17 @@ def cross_matrix(lines: DataFrame, category: str, amount: str | None = None) ->
     rows = lines.where(F.col(category).isNotNull())
     amt = F.col(amount) if with_amount else F.lit(None).cast("decimal(10,0)")
     per_cat = (rows.groupBy("customer_tag", "vip_main_no", F.col(category).alias("cat"))
-               .agg(F.count(amt).alias("m"), F.coalesce(F.sum(amt), F.lit(0)).cast("long").alias("s")))
-    per_customer = (per_cat.groupBy("customer_tag", "vip_main_no")
-                    .agg(F.collect_list(F.struct("cat", "m", "s")).alias("cats")))
-
-    keys = ["customer_tag", "cat_x", "cat_y"]
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # a running sum per task, so each task emits one partial matrix per label
-        acc = None
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            part = _fold_batch(pdf, with_amount)
-            acc = part if acc is None else (
-                pd.concat([acc, part], ignore_index=True)
-                .groupby(keys, dropna=False, sort=False, as_index=False).sum())
-        if acc is not None:
-            yield acc
-
-    partial = per_customer.mapInPandas(fold, _PARTIAL_SCHEMA)
-    summed = (partial.groupBy("customer_tag", "cat_x", "cat_y")
-              .agg(F.sum("customers").alias("customers"), F.sum("amount").alias("amount"),
-                   F.sum("amount_pairs").alias("amount_pairs")))
+               .agg(F.count(amt).cast("decimal(18,0)").alias("m"),
+                    F.coalesce(F.sum(amt), F.lit(0)).cast("decimal(20,0)").alias("s")))
+    whole = F.struct(F.lit(ALL).alias("cat"), F.sum("m").cast("decimal(18,0)").alias("m"),
+                     F.sum("s").cast("decimal(20,0)").alias("s"))
+    cats = (per_cat.groupBy("customer_tag", "vip_main_no")
+            .agg(F.concat(F.collect_list(F.struct("cat", "m", "s")), F.array(whole)).alias("cats")))
+    pairs = (cats.select("customer_tag", "cats", F.explode("cats").alias("x"))
+             .select("customer_tag", "x", F.explode("cats").alias("y")))
+    cells = pairs.groupBy("customer_tag", F.col("x.cat").alias("cat_x"), F.col("y.cat").alias("cat_y"))
     if not with_amount:
-        return summed.select("customer_tag", "cat_x", "cat_y", F.col("customers").cast("bigint"))
-    return summed.select(
-        "customer_tag", "cat_x", "cat_y",
-        F.when(F.col("amount_pairs") > 0, F.col("amount")).cast("decimal(30,0)").alias("amount"))
+        return cells.agg(F.count("*").alias("customers"))
+    both = F.sum(F.col("x.s") * F.col("y.m") + F.col("x.m") * F.col("y.s"))
+    return cells.agg(F.when(F.max((F.col("x.m") > 0) & (F.col("y.m") > 0)), both)
+                     .cast("decimal(30,0)").alias("amount"))

@@ -24,8 +24,6 @@ EXCLUDED_MAINCATS = ("ZZZ", "Dummy", "dummy", "GIFT")
 CATEGORY_FAMILIES = {"subcat": "item_subcat_desc", "maincat": "maincat_desc", "brand": "prod_brand"}
 FEATURE_SALES_COLUMNS = ("vip_main_no", "prod_brand", "item_desc", "maincat_desc",
                          "item_subcat_desc", "sold_qty", "net_amt_hkd", "order_date")
-# largest feature list handled as configuration of the model
-MAX_FEATURES = 100_000
 DEFAULT_ZERO_SHARE_LIMIT = 0.85
 
 
@@ -81,10 +79,8 @@ def feature_customers(category_features: DataFrame,
 
 
 def feature_list(long_features: DataFrame) -> list[str]:
-    """Sorted names of all features present (size-checked; stored with a model)."""
-    rows = long_features.select("feature").distinct().limit(MAX_FEATURES + 1).collect()
-    if len(rows) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} features")
+    """Sorted names of all features present (stored with a model)."""
+    rows = long_features.select("feature").distinct().collect()
     return sorted(r["feature"] for r in rows)
 
 

@@ -249,12 +249,13 @@ def demographic_mart(card_alias: DataFrame) -> DataFrame:
 def first_purchase(pos_lines: DataFrame, card_alias: DataFrame, brand: str = "CM") -> DataFrame:
     """Earliest order date of every customer of ``brand`` over all history.
 
-    Any date, region, validity or return state counts.  The minimum is
-    combined map-side before the shuffle, so a customer holding a large share
-    of all lines (a shared counter card) costs one partial row per task.
+    Any date, region, validity or return state counts.  Lines are reduced to
+    one date per card before cards are joined to customers, so a card with a
+    large share of all lines (a shared counter card) is one row of the join.
     """
     lines = (pos_lines.where(F.trim("shop_brand") == brand)
              .select(clean_text("vip_no").alias("vip_no"),
                      text_to_date("sales_date").alias("order_date")))
-    resolved = attach_customer_id(lines, card_alias_pairs(card_alias))
+    cards = lines.groupBy("vip_no").agg(F.min("order_date").alias("order_date"))
+    resolved = attach_customer_id(cards, card_alias_pairs(card_alias))
     return resolved.groupBy("vip_main_no").agg(F.min("order_date").alias("first_pur_cm"))

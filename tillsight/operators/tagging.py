@@ -1,7 +1,7 @@
 """Product tags from keyword dictionaries.
 
-The dictionary table is configuration of fixed size; it is read once (with a
-size check) and compiled into array expressions, so tagging any number of
+The dictionary table is configuration of fixed size; it is read once and
+compiled into array expressions, so tagging any number of
 items is a narrow projection with no join and no shuffle.
 """
 
@@ -16,17 +16,12 @@ ITEM_KEYS = ("item_desc", "maincat_desc", "item_subcat_desc")
 # tag sets of the dictionary: item text tags and category text tags
 STYLE_SET = "style"
 CATEGORY_SET = "category"
-# a dictionary larger than this is not configuration any more
-MAX_KEYWORDS = 10_000
 
 
 def load_dictionary(tag_keywords: DataFrame, tag_set: str) -> list[tuple[str, str]]:
-    """Ordered (tag, keyword) pairs of one tag set (deduplicated, size-checked)."""
+    """Ordered (tag, keyword) pairs of one tag set (deduplicated)."""
     rows = (tag_keywords.where(F.col("tag_set") == tag_set)
-            .select("tag", "keyword", "pos").distinct()
-            .limit(MAX_KEYWORDS + 1).collect())
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(f"tag set {tag_set!r} has more than {MAX_KEYWORDS} keywords")
+            .select("tag", "keyword", "pos").distinct().collect())
     return ordered_keywords([(r["tag"], r["keyword"], r["pos"]) for r in rows])
 
 

@@ -8,7 +8,6 @@ chosen when the session has none (as in local tests).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +64,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by Python I/O."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def list_csv_parts(path: str) -> list[str]:
-    """CSV part files of a written report folder (local filesystems only)."""
-    p = local_path(path)
-    return sorted(f for f in os.listdir(p) if f.startswith("part-") and f.endswith(".csv"))

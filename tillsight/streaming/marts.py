@@ -100,15 +100,16 @@ def start_sales_mart_stream(spark: SparkSession, source: str, card_alias: DataFr
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = M.attach_customer_id(M.typed_sales_lines(batch), pairs, measured=True)
-        (typed.withColumn("order_month", _month("order_date"))
-         .write.mode("overwrite").partitionBy("order_month").parquet(f"{lines_dir}/batch={batch_id}"))
-        new = spark.read.parquet(f"{lines_dir}/batch={batch_id}")
+        typed = typed.withColumn("order_month", _month("order_date"))
+        typed.write.mode("overwrite").partitionBy("order_month").parquet(f"{lines_dir}/batch={batch_id}")
+        # the schema is given because an arrival without rows leaves no file to read it from
+        new = spark.read.schema(typed.schema).parquet(f"{lines_dir}/batch={batch_id}")
         (new.where(F.col("sales_main_key").isNotNull()).select("sales_main_key", "order_month").distinct()
          .write.mode("overwrite").parquet(f"{index_dir}/batch={batch_id}"))
         # (invoice, month) pairs of every stored line: a narrow table that
         # tells which month partitions hold lines of a set of invoices
         index = spark.read.parquet(index_dir).select("sales_main_key", "order_month")
-        store = spark.read.parquet(lines_dir)
+        store = spark.read.schema(typed.schema).parquet(lines_dir)
         keys = new.where(F.col("sales_main_key").isNotNull()).select("sales_main_key").distinct()
         months = (index.join(keys, "sales_main_key", "left_semi").select("order_month")
                   .union(new.select("order_month")).distinct()
