@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.buckets import (
     age_label, nationality_bucket, sex_bucket, tenure_bucket, tenure_years)
-from tillsight.operators.joins import lookup_join
+from tillsight.operators.joins import spread_join
 
 # placeholder values that make a line ineligible for features (exact text)
 EXCLUDED_PROD_BRANDS = ("JBZZZ", "ZZ")
@@ -60,10 +60,10 @@ def tag_qty_features(sales: DataFrame, tags: DataFrame) -> DataFrame:
     """Long tag features: each tag in an item's list counts the line once.
 
     The tag table (one row per distinct item text) is joined on item_desc
-    only; it is broadcast when measured small.
+    only.
     """
-    joined = lookup_join(sales.select("vip_main_no", "item_desc", "sold_qty"),
-                         tags.select("item_desc", "tags"), "item_desc", "inner")
+    joined = spread_join(sales.select("vip_main_no", "item_desc", "sold_qty"),
+                         tags.select("item_desc", "tags"), "item_desc", by="vip_main_no", how="inner")
     rows = joined.select("vip_main_no", "sold_qty", F.explode("tags").alias("tag"))
     return (rows.groupBy("vip_main_no", F.concat(F.lit("tag_"), F.col("tag"), F.lit("_qty")).alias("feature"))
             .agg(F.sum("sold_qty").cast("bigint").alias("qty"))
@@ -129,16 +129,23 @@ def sparse_feature_filter(long_features: DataFrame, customers: DataFrame, featur
             .withColumn("kept", F.col("zero_share") < limit))
 
 
-def feature_statistics(long_dense: DataFrame) -> DataFrame:
-    """Population mean and standard deviation per feature."""
-    return long_dense.groupBy("feature").agg(
-        F.avg(F.col("qty").cast("double")).alias("mean"),
-        F.stddev_pop(F.col("qty").cast("double")).alias("std"))
+def feature_statistics(long_features: DataFrame, customers: DataFrame) -> DataFrame:
+    """Population mean and standard deviation of each feature over all ``customers``.
+
+    Summed from the sparse rows, since a missing row is a quantity of 0.  The
+    sums are exact decimals, so nothing is lost in their difference.
+    """
+    n = customers.count()
+    qty = F.col("qty").cast("decimal(18,0)")
+    sums = (long_features.join(customers, "vip_main_no", "left_semi").groupBy("feature")
+            .agg(F.sum(qty).alias("_s"), F.sum(qty * qty).alias("_q")))
+    spread = (F.col("_q") * n - F.col("_s") * F.col("_s")).cast("double")
+    return sums.select("feature", (F.col("_s").cast("double") / n).alias("mean"), (F.sqrt(spread) / n).alias("std"))
 
 
 def standardise(long_dense: DataFrame, stats: DataFrame) -> DataFrame:
     """(qty - mean) / std per row; a feature with std 0 gives 0."""
-    joined = lookup_join(long_dense, stats, "feature", "inner")
+    joined = spread_join(long_dense, stats, "feature", by="vip_main_no", how="inner")
     value = F.when(F.col("std") > 0, (F.col("qty").cast("double") - F.col("mean")) / F.col("std")).otherwise(F.lit(0.0))
     return joined.select("vip_main_no", "feature", value.alias("value"))
 
@@ -164,8 +171,8 @@ def customer_demographics(sales: DataFrame, first_purchases: DataFrame, as_of) -
 
     ``sales`` must carry the line demographics (see ``feature_sales``).
     """
-    joined = lookup_join(sales, first_purchases.select("vip_main_no", "first_pur_cm"),
-                         "vip_main_no", "left")
+    joined = spread_join(sales, first_purchases.select("vip_main_no", "first_pur_cm"),
+                         "vip_main_no", by="order_date")
     bucket = tenure_bucket(tenure_years(F.col("first_pur_cm"), as_of))
     return (joined.groupBy("vip_main_no", bucket.alias("tenure_bucket"))
             .agg(F.min(sex_bucket(F.col("customer_sex"))).alias("sex"),

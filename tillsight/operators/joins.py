@@ -1,47 +1,23 @@
-"""Join helpers with an explicit, checked broadcast decision.
-
-A lookup side is broadcast only after its row count has been measured and
-found below a bound; above the bound the join stays a shuffle join, where
-adaptive execution splits hot keys (for example a shared counter card that
-carries a large share of all lines) into several tasks.  Several lookups of
-one job are measured together, as concurrent Spark jobs.
-"""
+"""Joins of sales lines to lookup tables when one key may hold a large share of all lines."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that is shipped to every executor.  Lookup rows
-# here are a handful of short strings, so this stays well below ~200 MB.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def small_enough_to_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Measure ``df`` (one counting job) and say whether it may be broadcast.
-
-    The count stops early: only ``max_rows + 1`` rows are needed to decide.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+# Parts into which the rows of every key are dealt.  The lookup is repeated as often.
+PARTS = 8
 
 
-def prepare_lookups(*lookups: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
-    """Return the lookups, each marked for broadcast when measured small.
+def spread_join(rows: DataFrame, lookup: DataFrame, on: str, by: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to ``lookup`` on the column ``on``, dealing each key's rows out by ``by``.
 
-    The measurements run concurrently; a lookup above the bound is returned
-    unmarked and joins by shuffle.
+    A shared counter card can hold a third of all lines.  Its rows are joined
+    in :data:`PARTS` parts, and as the key alone no longer names a partition,
+    adaptive execution can split these parts further, whatever is grouped by
+    afterwards.  The result is that of the plain join.  No size is measured
+    here: Spark broadcasts a lookup by its own size statistics.
     """
-    if not lookups:
-        return []
-    with ThreadPoolExecutor(max_workers=len(lookups)) as pool:
-        small = list(pool.map(lambda d: small_enough_to_broadcast(d, max_rows), lookups))
-    return [F.broadcast(d) if s else d for d, s in zip(lookups, small)]
-
-
-def lookup_join(fact: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a large fact frame to a lookup frame measured on the spot."""
-    (lookup,) = prepare_lookups(lookup, max_rows=max_rows)
-    return fact.join(lookup, on, how)
+    copies = lookup.withColumn("_part", F.explode(F.array(*map(F.lit, range(PARTS)))))
+    part = F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int")
+    return rows.withColumn("_part", part).join(copies, [on, "_part"], how).drop("_part")

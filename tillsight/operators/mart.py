@@ -8,7 +8,7 @@ Shuffle plan of :func:`sales_mart` (the largest job):
   step and the per-invoice sum reuse that partitioning (no second exchange);
 * the scoped lines (one brand, region and window) are semi-joined to the kept
   invoices; only they carry all columns through a shuffle;
-* dimensions are joined by size-checked broadcast;
+* dimensions are broadcast where Spark's size statistics allow it;
 * the final distinct is satisfied by the invoice-key partitioning.
 
 Invoice keys are bounded in size, so no task receives a hot group; lines
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.categories import dots_to_underscores
 from tillsight.functions.cleaning import (
     clean_text, composite_key, text_to_date, text_to_int, text_to_money)
-from tillsight.operators.joins import lookup_join, prepare_lookups
+from tillsight.operators.joins import spread_join
 
 # text columns of a sales line, trimmed and kept as text
 LINE_TEXT_COLUMNS = (
@@ -92,16 +92,13 @@ def card_alias_pairs(card_alias: DataFrame) -> DataFrame:
             .distinct())
 
 
-def attach_customer_id(lines: DataFrame, pairs: DataFrame, measured: bool = False) -> DataFrame:
+def attach_customer_id(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``vip_main_no``: every customer id of the line's card, else the card.
 
     A card with two ids yields the line twice.  Lines without a card keep a
-    null id.  The pair table is broadcast only when measured small (pass
-    ``measured=True`` for pairs already prepared by ``prepare_lookups``).
+    null id.
     """
-    renamed = pairs.withColumnRenamed("vip_main_no", "_main")
-    joined = (lines.join(renamed, "vip_no", "left") if measured
-              else lookup_join(lines, renamed, "vip_no", "left"))
+    joined = spread_join(lines, pairs.withColumnRenamed("vip_main_no", "_main"), "vip_no", by="order_date")
     return joined.withColumn("vip_main_no", F.coalesce(F.col("_main"), F.col("vip_no"))).drop("_main")
 
 
@@ -155,18 +152,13 @@ def latest_with_ties(df: DataFrame, keys: list[str], order_col: str) -> DataFram
             .drop("_latest"))
 
 
-def latest_sku_version(sku_versions: DataFrame, main_categories: DataFrame,
-                       measured: bool = False) -> DataFrame:
-    """Latest version(s) of each product with its main-category code and text.
-
-    ``measured=True`` means ``main_categories`` is already a prepared lookup.
-    """
+def latest_sku_version(sku_versions: DataFrame, main_categories: DataFrame) -> DataFrame:
+    """Latest version(s) of each product with its main-category code and text."""
     versions = sku_versions.withColumn(
         "last_modified_date", F.col("last_modified_date").cast("date")).distinct()
     latest = latest_with_ties(versions, ["item_code"], "last_modified_date")
     cats = main_categories.select("maincat_key", "maincat_code", "maincat_desc").distinct()
-    out = latest.join(cats, "maincat_key", "left") if measured else lookup_join(latest, cats, "maincat_key", "left")
-    return out.select(
+    return latest.join(cats, "maincat_key", "left").select(
         "item_code", "item_desc", "item_desc_c", "item_cat", "maincat_key", "item_sub_cat",
         "item_product_line", "brand_code", "retail_price_main", "retail_price_alt",
         "last_modified_date", "maincat_code", "maincat_desc")
@@ -186,21 +178,14 @@ def latest_shop_version(shop_versions: DataFrame, brand: str = "CM") -> DataFram
     return latest.select("shop_code", "shop_desc", "city_district").distinct()
 
 
-def enrich_lines(lines: DataFrame, sku: DataFrame, subcat: DataFrame, shops: DataFrame,
-                 measured: bool = False) -> DataFrame:
-    """Star join of sales lines to product, sub-category and store versions.
-
-    The three dimensions are measured together unless ``measured`` says the
-    caller already prepared them with ``prepare_lookups``.
-    """
+def enrich_lines(lines: DataFrame, sku: DataFrame, subcat: DataFrame, shops: DataFrame) -> DataFrame:
+    """Star join of sales lines to product, sub-category and store versions."""
     sku_cols = sku.select(
         F.col("item_code"), F.col("brand_code").alias("prod_brand"), "item_desc", "item_cat",
         "item_sub_cat", "maincat_desc")
     sub_cols = subcat.select(
         F.col("item_brand_key").alias("prod_brand"), "item_sub_cat", "item_cat", "item_subcat_desc")
     shop_cols = shops.select("shop_code", "shop_desc")
-    if not measured:
-        sku_cols, sub_cols, shop_cols = prepare_lookups(sku_cols, sub_cols, shop_cols)
     out = lines.join(sku_cols, ["item_code", "prod_brand"], "left")
     out = out.join(sub_cols, ["prod_brand", "item_sub_cat", "item_cat"], "left")
     out = out.join(shop_cols, "shop_code", "left")
@@ -221,20 +206,17 @@ def sales_mart(pos_lines: DataFrame, card_alias: DataFrame, sku_versions: DataFr
     rows equal in all columns appear once.
     """
     lines = typed_sales_lines(pos_lines, money_scale)
-    cats = main_categories.select("maincat_key", "maincat_code", "maincat_desc").distinct()
-    pairs, cats, subcat, shops = prepare_lookups(
-        card_alias_pairs(card_alias), cats, latest_subcat_version(subcat_versions),
-        latest_shop_version(shop_versions, brand))
-    (sku,) = prepare_lookups(latest_sku_version(sku_versions, cats, measured=True))
+    pairs = card_alias_pairs(card_alias)
     keep = nonzero_invoices(attach_customer_id(lines.select(
-        *[c for c in RESOLVED_COLUMNS if c != "vip_main_no"]), pairs, measured=True))
+        *[c for c in RESOLVED_COLUMNS if c != "vip_main_no"]), pairs))
     scoped = lines.where(
         F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
         & (F.col("shop_brand") == brand) & (F.col("region_key") == region)
         & (F.col("valid_tx_flag") == "1") & F.col("void_flag").isNull()
         & F.col("sales_main_key").isNotNull())
-    scoped = attach_customer_id(scoped, pairs, measured=True).join(keep, "sales_main_key", "left_semi")
-    enriched = enrich_lines(scoped, sku, subcat, shops, measured=True)
+    scoped = attach_customer_id(scoped, pairs).join(keep, "sales_main_key", "left_semi")
+    enriched = enrich_lines(scoped, latest_sku_version(sku_versions, main_categories),
+                            latest_subcat_version(subcat_versions), latest_shop_version(shop_versions, brand))
     return enriched.select(*SALES_MART_COLUMNS).distinct()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.categories import unknown_bucket
-from tillsight.operators.joins import lookup_join
+from tillsight.operators.joins import spread_join
 from tillsight.operators.profiles import _levels, customer_visits, in_window, visit_distribution
 
 NEW_JOINER_COLUMNS = ("vip_main_no", "sales_main_key", "shop_code", "order_date", "item_desc",
@@ -22,13 +22,13 @@ def new_joiner_flag(first_purchases: DataFrame, cutoff) -> DataFrame:
 def new_joiner_sales(labelled_no_staff: DataFrame, flags: DataFrame) -> DataFrame:
     """Labelled (staff-excluded) lines of customers flagged as new joiners."""
     joiners = flags.where(F.col("new_joiner_flag") == 1).select("vip_main_no")
-    return lookup_join(labelled_no_staff, joiners, "vip_main_no", "left_semi")
+    return spread_join(labelled_no_staff, joiners, "vip_main_no", by="order_date", how="left_semi")
 
 
 def new_joiner_share(labelled_no_staff: DataFrame, flags: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct customers per (new-joiner flag, label) in the window."""
     pairs = in_window(labelled_no_staff, start, end).select("vip_main_no", "customer_tag").distinct()
-    joined = lookup_join(pairs, flags.select("vip_main_no", "new_joiner_flag"), "vip_main_no", "inner")
+    joined = pairs.join(flags.select("vip_main_no", "new_joiner_flag"), "vip_main_no")
     return (joined.groupBy("new_joiner_flag", "customer_tag")
             .agg(F.countDistinct("vip_main_no").alias("customers")))
 
@@ -44,12 +44,15 @@ def new_joiner_repeat_sales(nj_sales: DataFrame, start=None, end=None) -> DataFr
     lines = in_window(nj_sales, start, end, labelled_only=False)
     repeaters = (customer_visits(lines).where(F.col("visits") > 1)
                  .select(F.col("vip_main_no").alias("_c"), F.col("customer_tag").alias("_t")))
+    # lines are summed per customer first, so a busy customer is a few rows of the join
+    spend = (lines.groupBy("vip_main_no", "customer_tag", unknown_bucket(F.col("maincat_clean")).alias("category"))
+             .agg(F.sum("net_amt_hkd").alias("amount"), F.sum("sold_qty").alias("qty")))
     # a null label is a group of its own, so the label is matched null-safely
-    cond = (lines["vip_main_no"] == repeaters["_c"]) & lines["customer_tag"].eqNullSafe(repeaters["_t"])
-    kept = lines.join(repeaters, cond, "left_semi")
-    return (kept.groupBy(unknown_bucket(F.col("maincat_clean")).alias("category"), "customer_tag")
-            .agg(F.sum("net_amt_hkd").cast("decimal(20,0)").alias("amount"),
-                 F.sum("sold_qty").cast("bigint").alias("qty"),
+    cond = (spend["vip_main_no"] == repeaters["_c"]) & spend["customer_tag"].eqNullSafe(repeaters["_t"])
+    kept = spend.join(repeaters, cond, "left_semi")
+    return (kept.groupBy("category", "customer_tag")
+            .agg(F.sum("amount").cast("decimal(20,0)").alias("amount"),
+                 F.sum("qty").cast("bigint").alias("qty"),
                  F.countDistinct("vip_main_no").alias("customers")))
 
 

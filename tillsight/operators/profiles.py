@@ -22,7 +22,7 @@ from tillsight.functions.buckets import (
     tenure_years)
 from tillsight.functions.categories import unknown_bucket
 from tillsight.functions.segments import LABEL_ORDER, LABELS
-from tillsight.operators.joins import lookup_join
+from tillsight.operators.joins import spread_join
 
 CATEGORY_LEVELS = {
     "main": "maincat_clean",
@@ -171,8 +171,7 @@ def profile_by_tenure(labelled: DataFrame, first_purchases: DataFrame, as_of,
                       start=None, end=None) -> DataFrame:
     """Customers per (tenure bucket, label); no first purchase counts as '8+'."""
     pairs = in_window(labelled, start, end).select("vip_main_no", "customer_tag").distinct()
-    with_fp = lookup_join(pairs, first_purchases.select("vip_main_no", "first_pur_cm"),
-                          "vip_main_no", "left")
+    with_fp = pairs.join(first_purchases.select("vip_main_no", "first_pur_cm"), "vip_main_no", "left")
     bucket = tenure_bucket(tenure_years(F.col("first_pur_cm"), as_of))
     per = _per_customer(with_fp, tenure_rank(bucket), "max")
     return (per.groupBy(tenure_from_rank(F.col("_v")).alias("tenure_bucket"), "customer_tag")
@@ -200,7 +199,8 @@ def item_list_profile(labelled: DataFrame, items) -> DataFrame:
     """
     lines = in_window(labelled)
     if isinstance(items, DataFrame):
-        lines = lookup_join(lines, items.select("item_desc").distinct(), "item_desc", "left_semi")
+        lines = spread_join(lines, items.select("item_desc").distinct(), "item_desc", by="order_date",
+                            how="left_semi")
     else:
         lines = lines.where(F.col("item_desc").isin(*items))
     return (lines.groupBy("item_desc", "customer_tag").agg(*_measures())
@@ -327,7 +327,7 @@ def tag_profile(labelled: DataFrame, tag_tables: dict[str, DataFrame], start=Non
     lines = in_window(labelled, start, end)
     parts = []
     for tag_set, tags in tag_tables.items():
-        joined = lookup_join(lines, tags.select("item_desc", "tags"), "item_desc", "left")
+        joined = spread_join(lines, tags.select("item_desc", "tags"), "item_desc", by="order_date")
         parts.append(joined.select(
             F.lit(tag_set).alias("tag_set"),
             F.explode_outer("tags").alias("tag"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.categories import (
     PROFILE_EXCLUDED_MAINCATS, maincat_clean, main_sub, subcat_clean)
 from tillsight.functions.segments import DEFAULT_SPLIT_CODE, merged_code, segment_label
+from tillsight.operators.joins import spread_join
 
 LABELLED_COLUMNS = (
     "vip_main_no", "sales_main_key", "invoice_no", "shop_code", "shop_desc", "order_date",
@@ -56,5 +57,6 @@ def labelled_sales(mart: DataFrame, labels: DataFrame, brand: str = "CM",
                     & ~F.col("maincat_clean").isin(*PROFILE_EXCLUDED_MAINCATS)))
     if exclude_staff:
         lines = lines.where(F.col("sales_staff_flag").isNull() | (F.col("sales_staff_flag") != "Y"))
-    out = lines.join(labels.withColumnRenamed("persona", "customer_tag"), "vip_main_no", "inner")
+    out = spread_join(lines, labels.withColumnRenamed("persona", "customer_tag"), "vip_main_no",
+                      by="order_date", how="inner")
     return out.select(*LABELLED_COLUMNS, *LABELLED_EXTRA)

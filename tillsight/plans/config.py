@@ -33,7 +33,12 @@ def report_folder(window_end: dt.date) -> str:
 
 @dataclass(frozen=True)
 class RunConfig:
-    """Parameters of one periodic run."""
+    """Parameters of one periodic run.
+
+    ``marts_dir`` names a folder written by ``mart_jobs.write_marts`` with the
+    same parameters.  Jobs then read its transaction and first-purchase marts
+    instead of building them from sales lines.
+    """
 
     as_of: dt.date = DEFAULT_AS_OF
     brand: str = DEFAULT_BRAND
@@ -41,6 +46,7 @@ class RunConfig:
     new_joiner_cutoff: dt.date = DEFAULT_NEW_JOINER_CUTOFF
     exclude_staff: bool = False
     window: tuple[dt.date, dt.date] | None = field(default=None)
+    marts_dir: str | None = None
 
     @property
     def start(self) -> dt.date:

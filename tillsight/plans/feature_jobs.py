@@ -102,8 +102,7 @@ def build_feature_matrix(spark: SparkSession, tables_dir: str, cfg: RunConfig =
     storage instead of re-running the mart.
     """
     out_dir = out_dir or work_dir(spark, "feature_matrix")
-    write_table(build_sales_mart(spark, tables_dir, cfg), f"{out_dir}/mart")
-    mart = spark.read.parquet(f"{out_dir}/mart")
+    mart = written_sales_mart(spark, tables_dir, cfg)
     sales = FE.feature_sales(mart)
     cat = FE.category_qty_features(sales)
     tags = FE.tag_qty_features(sales, build_item_tags(spark, tables_dir, cfg, mart))
@@ -166,7 +165,7 @@ def build_standardised(spark: SparkSession, tables_dir: str, cfg: RunConfig = DE
     kept_fm = FeatureMatrix(fm.long.where(F.col("feature").isin(*features)) if features
                             else fm.long.limit(0), fm.customers, features)
     dense_long = kept_fm.dense_long()
-    write_table(FE.feature_statistics(dense_long), f"{out_dir}/stats")
+    write_table(FE.feature_statistics(kept_fm.long, fm.customers), f"{out_dir}/stats")
     stats = spark.read.parquet(f"{out_dir}/stats")
     return Standardised(FE.standardise(dense_long, stats), stats, features, fm)
 

@@ -4,8 +4,12 @@ the transaction mart and its companion demographic and first-purchase marts.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillsight.functions.cleaning import text_to_date
 from tillsight.operators import mart as M
 from tillsight.operators.segments import LABELLED_COLUMNS, labelled_sales as label_lines
 from tillsight.operators.segments import segment_labels as merge_segments
@@ -13,6 +17,19 @@ from tillsight.plans.config import DEFAULT_RUN, RunConfig
 from tillsight.sources import read_table, work_dir, write_table
 
 
+def run_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As-of day, window and report folder of the run that follows the latest sale.
+
+    The window is the twelve full months before the as-of day's month.  One
+    row, with nulls if no line has a date.
+    """
+    latest = read_table(spark, tables_dir, "pos_lines").agg(F.max(text_to_date("sales_date")).alias("day"))
+    month = F.trunc("as_of", "month")
+    return (latest.select(F.date_add("day", 1).alias("as_of"))
+            .select("as_of", F.add_months(month, -12).alias("window_start"), F.date_sub(month, 1).alias("window_end"))
+            .withColumn("folder", F.concat(F.year("window_end"), F.lit("/Q"), F.quarter("window_end"))))
+
+
 def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed, typed, de-duplicated sales lines."""
     return M.clean_sales_lines(read_table(spark, tables_dir, "pos_lines"))
@@ -52,7 +69,9 @@ def latest_shop_version(spark: SparkSession, tables_dir: str,
 
 
 def build_sales_mart(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Transaction mart of the run's brand, region and window (not written)."""
+    """Transaction mart of the run's brand, region and window, as stored or else built here."""
+    if cfg.marts_dir:
+        return spark.read.parquet(f"{cfg.marts_dir}/transaction")
     t = {n: read_table(spark, tables_dir, n) for n in (
         "pos_lines", "card_alias", "sku_versions", "main_categories", "subcat_versions",
         "shop_versions")}
@@ -62,14 +81,17 @@ def build_sales_mart(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFA
 
 
 def build_first_purchase(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """First purchase per customer of the run's brand (not written)."""
+    """First purchase per customer of the run's brand, as stored or else built here."""
+    if cfg.marts_dir:
+        return spark.read.parquet(f"{cfg.marts_dir}/first_purchase")
     return M.first_purchase(read_table(spark, tables_dir, "pos_lines"),
                             read_table(spark, tables_dir, "card_alias"), cfg.brand)
 
 
 def write_marts(spark: SparkSession, tables_dir: str, out_dir: str,
                 cfg: RunConfig = DEFAULT_RUN) -> dict[str, str]:
-    """Write the transaction, demographic and first-purchase marts (overwrite)."""
+    """Build and write the transaction, demographic and first-purchase marts (overwrite)."""
+    cfg = replace(cfg, marts_dir=None)
     paths = {
         "transaction": f"{out_dir}/transaction",
         "demographic": f"{out_dir}/demographic",
@@ -110,11 +132,13 @@ def segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def written_sales_mart(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Transaction mart written once to a fresh work folder and read back.
+    """Transaction mart as stored, or else written once to a fresh work folder and read back.
 
     For jobs that use the mart twice (labelled lines and item tags), so the
     scan, invoice shuffle and dimension joins run once.
     """
+    if cfg.marts_dir:
+        return build_sales_mart(spark, tables_dir, cfg)
     path = write_table(build_sales_mart(spark, tables_dir, cfg), work_dir(spark, "mart"))
     return spark.read.parquet(path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import cross_category as CC
 from tillsight.operators import new_joiners as NJ
 from tillsight.operators import profiles as P
-from tillsight.operators.joins import lookup_join
+from tillsight.operators.joins import spread_join
 from tillsight.plans.config import DEFAULT_RUN, RunConfig
 from tillsight.plans.feature_jobs import build_category_tags, build_item_tags
 from tillsight.plans.mart_jobs import (
@@ -195,7 +195,7 @@ def cross_subcat_customers(spark: SparkSession, tables_dir: str, cfg: RunConfig
 
 def _tagged_lines(labelled, tag_table, cfg):
     ls = P.in_window(labelled, cfg.start, cfg.end)
-    joined = lookup_join(ls, tag_table.select("item_desc", "tags"), "item_desc", "inner")
+    joined = spread_join(ls, tag_table.select("item_desc", "tags"), "item_desc", by="order_date", how="inner")
     return joined.select("*", F.explode("tags").alias("tag"))
 
 

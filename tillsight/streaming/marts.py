@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.cleaning import clean_text, text_to_date
 from tillsight.operators import mart as M
-from tillsight.operators.joins import prepare_lookups
 from tillsight.sources.sinks import exists
 from tillsight.sources.tables import RAW_SCHEMAS
 
@@ -41,11 +40,10 @@ def start_first_purchase_stream(spark: SparkSession, source: str, card_alias: Da
     per customer); every micro-batch emits the customers whose date changed
     and writes them to ``table_dir/batch=<id>``.
     """
-    (pairs,) = prepare_lookups(M.card_alias_pairs(card_alias))
     lines = (read_line_stream(spark, source, files_per_batch)
              .where(F.trim("shop_brand") == brand)
              .select(clean_text("vip_no").alias("vip_no"), text_to_date("sales_date").alias("order_date")))
-    resolved = M.attach_customer_id(lines, pairs, measured=True)
+    resolved = M.attach_customer_id(lines, M.card_alias_pairs(card_alias))
     earliest = resolved.groupBy("vip_main_no").agg(F.min("order_date").alias("first_pur_cm"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
@@ -90,16 +88,14 @@ def start_sales_mart_stream(spark: SparkSession, source: str, card_alias: DataFr
     whole line history; only the two-column index is read in full.  A late line therefore lands in its own
     month and can remove earlier lines of its invoice.
     """
-    cats = main_categories.select("maincat_key", "maincat_code", "maincat_desc").distinct()
-    pairs, cats, subcat, shops = prepare_lookups(
-        M.card_alias_pairs(card_alias), cats, M.latest_subcat_version(subcat_versions),
-        M.latest_shop_version(shop_versions, brand))
-    (sku,) = prepare_lookups(M.latest_sku_version(sku_versions, cats, measured=True))
+    pairs = M.card_alias_pairs(card_alias)
+    sku = M.latest_sku_version(sku_versions, main_categories)
+    subcat, shops = M.latest_subcat_version(subcat_versions), M.latest_shop_version(shop_versions, brand)
     lo, hi = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     lines_dir, index_dir, mart_dir = f"{store_dir}/lines", f"{store_dir}/invoice_months", f"{store_dir}/mart"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        typed = M.attach_customer_id(M.typed_sales_lines(batch), pairs, measured=True)
+        typed = M.attach_customer_id(M.typed_sales_lines(batch), pairs)
         typed = typed.withColumn("order_month", _month("order_date"))
         typed.write.mode("overwrite").partitionBy("order_month").parquet(f"{lines_dir}/batch={batch_id}")
         # the schema is given because an arrival without rows leaves no file to read it from
@@ -129,7 +125,7 @@ def start_sales_mart_stream(spark: SparkSession, source: str, card_alias: DataFr
                 & (F.col("shop_brand") == brand) & (F.col("region_key") == region)
                 & (F.col("valid_tx_flag") == "1") & F.col("void_flag").isNull()
                 & F.col("sales_main_key").isNotNull()).join(keep, "sales_main_key", "left_semi")
-            rows = M.enrich_lines(scoped, sku, subcat, shops, measured=True).select(*M.SALES_MART_COLUMNS).distinct()
+            rows = M.enrich_lines(scoped, sku, subcat, shops).select(*M.SALES_MART_COLUMNS).distinct()
             rows.write.mode("overwrite").parquet(f"{mart_dir}/order_month={m}")
 
     writer = (read_line_stream(spark, source, files_per_batch).writeStream
