@@ -155,7 +155,8 @@ def _run_scoring(spark, tables_dir, model_dir, run_dir, cfg):
     dense = FE.dense_features(long, customers, feats)
     points = CL.standardised_points(dense, model.features, model.mean, model.std, feats)
     main_idx, _ = CL.nearest_centre(F.col("values"), model.centres)
-    sub_idx, _ = CL.nearest_centre(F.col("values"), model.sub_centres)
+    sub_idx = (F.lit(None) if model.sub_centres is None
+               else CL.nearest_centre(F.col("values"), model.sub_centres)[0])
     scored = points.select("vip_main_no", main_idx.alias("persona"),
                            F.when(main_idx == model.split_code, sub_idx).cast("bigint").alias("sub_persona"))
     write_table(scored, f"{run_dir}/scoring/assignment")
