@@ -174,6 +174,11 @@ def _small_entries(features: DataFrame, percent: int, bound: int) -> DataFrame:
         run, "doc_id long, entries array<long>")
 
 
+def _strips(count: int, rows: int = 128) -> Iterator[slice]:
+    """Rows of a square table in strips, so that only a strip needs wide numbers at a time."""
+    return (slice(at, min(at + rows, count)) for at in range(0, count, rows))
+
+
 def _common(lists: pa.ListArray) -> np.ndarray:
     """Number of common values of each two lists."""
     count = len(lists)
@@ -184,14 +189,15 @@ def _common(lists: pa.ListArray) -> np.ndarray:
     owner, column = owner[keep], (np.cumsum(shared) - 1)[column[keep]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((count, count), np.float32)
-    width = 4096
+    common = np.zeros((count, count), np.int32)
+    width = 1024
     for at in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(column, [at, at + width])
         part = np.zeros((count, width), np.float32)
         part[owner[a:b], column[a:b] - at] = 1
-        common += part @ part.T
-    return common.astype(np.int64)
+        for rows in _strips(count):
+            common[rows] += (part[rows] @ part.T).astype(np.int32)
+    return common
 
 
 def _possible(table: pa.Table, percent: int) -> pa.Table:
@@ -202,23 +208,28 @@ def _possible(table: pa.Table, percent: int) -> pa.Table:
     """
     lists = table["part"].combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    differ = sizes[:, None] + sizes[None, :] - 2 * _common(lists)
-    whole = table["n"].to_numpy()
-    total = whole[:, None] + whole[None, :]
-    may = differ <= total - 2 * -(-percent * total // (100 + percent))
-    np.fill_diagonal(may, False)
-    return table.select(["doc_id", "pivot"]).filter(pa.array(may.any(1)))
+    whole, common = table["n"].to_numpy(), _common(lists)
+    may = np.zeros(len(sizes), bool)
+    for rows in _strips(len(sizes)):
+        differ = sizes[rows, None] + sizes - 2 * common[rows]
+        total = whole[rows, None] + whole
+        fits = differ <= total - 2 * -(-percent * total // (100 + percent))
+        np.fill_diagonal(fits[:, rows], False)
+        may[rows] = fits.any(1)
+    return table.select(["doc_id", "pivot"]).filter(pa.array(may))
 
 
 def _linked(table: pa.Table, percent: int) -> pa.Table:
     """A spanning forest of the links among the sets of one comparison task."""
     ids, sizes = table["doc_id"].to_numpy(), table["n"].to_numpy()
     common = _common(table["shingles"].combine_chunks())
-    links = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    links = np.empty(common.shape, bool)
+    for rows in _strips(len(ids)):
+        links[rows] = (100 + percent) * common[rows].astype(np.int64) >= percent * (sizes[rows, None] + sizes)
     by_rank = np.argsort(ids, kind="stable")
     label = np.argsort(by_rank)
     while True:
-        new = np.minimum(np.where(links, label[None, :], len(ids)).min(1), label)
+        new = np.concatenate([np.where(links[rows], label, label[rows, None]).min(1) for rows in _strips(len(ids))])
         if (new == label).all():
             break
         label = new
