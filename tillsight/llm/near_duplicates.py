@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.components import connected_components
 from tillsight.llm.tables import stored
 from tillsight.llm.words import LOWER, mix, text_words
+from tillsight.operators.joins import spread_join
 
 #: Sets up to this size may be enumerated; their shingles are kept beside the list entries.
 SMALL = 24
@@ -274,11 +275,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     entries = (features.select("doc_id", "entries").union(_small_entries(features, percent, bound))
                .filter("doc_id is not null").select("doc_id", F.explode("entries").alias("entry")))
 
-    classes = (features.filter("n_shingles > 0").groupBy("print_a", "print_b", "n_shingles")
-               .agg(F.min("doc_id").alias("node")))
-    classes = stored(features.select("doc_id", "n_shingles", "print_a", "print_b").join(
-        classes, ["print_a", "print_b", "n_shingles"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "classes")
+    rows = features.select("doc_id", "n_shingles", F.struct("print_a", "print_b", "n_shingles").alias("print"))
+    repeated = (rows.filter("n_shingles > 0").groupBy("print")
+                .agg(F.min("doc_id").alias("node"), F.count("*").alias("rows")).filter("rows > 1"))
+    classes = stored(spread_join(rows, repeated.select("print", "node"), "print", by="doc_id")
+                     .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "classes")
 
     shared = (entries.groupBy("entry").agg(F.min("doc_id").alias("pivot"),
                                            F.max("doc_id").alias("last"))
