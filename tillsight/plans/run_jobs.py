@@ -24,6 +24,7 @@ from tillsight.operators import tagging as TG
 from tillsight.operators.segments import labelled_sales, segment_labels
 from tillsight.plans import mart_jobs, model_jobs
 from tillsight.plans.config import DEFAULT_RUN, RunConfig, report_folder
+from tillsight.plans.feature_jobs import FeatureMatrix
 from tillsight.sources import read_table, work_dir, write_csv, write_table
 from tillsight.sources.sinks import exists
 
@@ -68,14 +69,22 @@ def report_bundle(labelled: DataFrame, cfg: RunConfig = DEFAULT_RUN) -> DataFram
     return counts.unionByName(sow)
 
 
+def write_report_files(bundle: DataFrame, folder: str) -> None:
+    """One sorted CSV file for each report; shares have one line per category and one column per label."""
+    counts = bundle.where(F.col("report") == "counts")
+    write_csv(counts.select("customer_tag", "lines", "customers"), f"{folder}/counts", sort_by=("customer_tag",))
+    for name in ("sow_main", "sow_sub"):
+        shares = P.label_pivot(bundle.where(F.col("report") == name), "category", "share_pct")
+        write_csv(shares, f"{folder}/{name}", sort_by=("category",))
+
+
 def write_report_bundle(spark: SparkSession, labelled: DataFrame, report_dir: str,
                         cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Write the three report tables under ``report_dir/{year}/Q{q}``."""
+    """Write the report tables of the quarter under ``report_dir/{year}/Q{q}``."""
     folder = f"{report_dir}/{report_folder(cfg.end)}"
     write_table(report_bundle(labelled, cfg), f"{folder}/bundle", partition_by=["report"])
     bundle = spark.read.parquet(f"{folder}/bundle")
-    for name in ("counts", "sow_main", "sow_sub"):
-        write_csv(bundle.where(F.col("report") == name).drop("report"), f"{folder}/{name}")
+    write_report_files(bundle, folder)
     return bundle.select("report", "category", "customer_tag", "lines", "customers", "share_pct")
 
 
@@ -146,19 +155,12 @@ def _run_features(spark, tables_dir, model_dir, run_dir, cfg):
 
 
 def _run_scoring(spark, tables_dir, model_dir, run_dir, cfg):
-    from tillsight.operators import clustering as CL
     model = model_jobs.load_model(spark, model_dir)
     long = spark.read.parquet(f"{run_dir}/features/sparse").select("vip_main_no", "feature", "qty")
     customers = spark.read.parquet(f"{run_dir}/features/customers")
     feats = [r["feature"] for r in sorted(spark.read.parquet(f"{run_dir}/features/feature_list").collect(),
                                           key=lambda r: r["position"])]
-    dense = FE.dense_features(long, customers, feats)
-    points = CL.standardised_points(dense, model.features, model.mean, model.std, feats)
-    main_idx, _ = CL.nearest_centre(F.col("values"), model.centres)
-    sub_idx = (F.lit(None) if model.sub_centres is None
-               else CL.nearest_centre(F.col("values"), model.sub_centres)[0])
-    scored = points.select("vip_main_no", main_idx.alias("persona"),
-                           F.when(main_idx == model.split_code, sub_idx).cast("bigint").alias("sub_persona"))
+    scored = model_jobs.score(spark, tables_dir, model, cfg, matrix=FeatureMatrix(long, customers, feats))
     write_table(scored, f"{run_dir}/scoring/assignment")
 
 

@@ -47,14 +47,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a report as one CSV file with a header.
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sort_by: tuple[str, ...] = ()) -> str:
+    """Write a report as one CSV file with a header, its lines sorted by ``sort_by``.
 
     One file is the export format, so one task writes it.  Callers pass a
     table already written in parallel (or a report-sized aggregate), so that
     task only copies rows; no upstream computation collapses into it.
     """
-    df.coalesce(1).write.mode(mode).option("header", True).csv(path)
+    rows = df.coalesce(1)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*sort_by)
+    rows.write.mode(mode).option("header", True).csv(path)
     return path
 
 

@@ -31,6 +31,24 @@ def read_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
 
 # -- first purchase ------------------------------------------------------------------
 
+#: Every so many batches, one writes the whole first-purchase table instead of its changes.
+WHOLE_EVERY = 20
+
+
+def _earliest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vip_main_no").agg(F.min("first_pur_cm").alias("first_pur_cm"))
+
+
+def _first_purchase_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema("vip_main_no string, first_pur_cm date, batch int").parquet(table_dir)
+
+
+def _first_purchase_until(spark: SparkSession, table_dir: str, batch: int) -> DataFrame:
+    """The table after ``batch``: the last whole table by then and the changes since."""
+    whole = (batch + 1) // WHOLE_EVERY * WHOLE_EVERY - 1
+    return _earliest(_first_purchase_rows(spark, table_dir).where(F.col("batch").between(whole, batch)))
+
+
 def start_first_purchase_stream(spark: SparkSession, source: str, card_alias: DataFrame,
                                 table_dir: str, checkpoint_dir: str, brand: str = "CM",
                                 files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
@@ -38,7 +56,9 @@ def start_first_purchase_stream(spark: SparkSession, source: str, card_alias: Da
 
     The earliest date per customer is kept in the streaming state (one row
     per customer); every micro-batch emits the customers whose date changed
-    and writes them to ``table_dir/batch=<id>``.
+    and writes them to ``table_dir/batch=<id>``.  Every :data:`WHOLE_EVERY`
+    batches the whole table is written there, so readers need only the folders
+    from the last whole table on, however long the stream has run.
     """
     lines = (read_line_stream(spark, source, files_per_batch)
              .where(F.trim("shop_brand") == brand)
@@ -47,6 +67,9 @@ def start_first_purchase_stream(spark: SparkSession, source: str, card_alias: Da
     earliest = resolved.groupBy("vip_main_no").agg(F.min("order_date").alias("first_pur_cm"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and (batch_id + 1) % WHOLE_EVERY == 0:
+            before = _first_purchase_until(batch.sparkSession, table_dir, batch_id - 1)
+            batch = _earliest(before.unionByName(batch))
         batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     writer = (earliest.writeStream.outputMode("update")
@@ -57,9 +80,9 @@ def start_first_purchase_stream(spark: SparkSession, source: str, card_alias: Da
 
 
 def read_first_purchase_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current first purchase per customer: the earliest of all written changes."""
-    return (spark.read.parquet(table_dir).groupBy("vip_main_no")
-            .agg(F.min("first_pur_cm").alias("first_pur_cm")))
+    """Current first purchase per customer."""
+    last = _first_purchase_rows(spark, table_dir).agg(F.max("batch")).first()[0]
+    return _first_purchase_until(spark, table_dir, -1 if last is None else last)
 
 
 # -- transaction mart ------------------------------------------------------------------
