@@ -245,9 +245,10 @@ def _in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
     A group is cut into blocks of bounded size; ``i`` and ``j`` name two blocks.
     """
     parts = members.join(sets.select("doc_id", "n"), "doc_id").groupBy("pivot").agg(F.greatest(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("parts"))
+        F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("parts")).filter("parts > 1")
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    return (members.join(parts, "pivot").withColumn("own", own)
+    return (spread_join(members, parts, "pivot", by="doc_id")
+            .withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("own", own)
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
             .select("doc_id", "pivot", F.least("own", "with").alias("i"),
                     F.greatest("own", "with").alias("j")).join(sets, "doc_id"))
