@@ -1,5 +1,55 @@
 """Texts of common licences and of the notices that name them."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+from importlib.resources import files
+
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    """The notices of the GNU licences; they differ in few words, so each wording has its own template."""
+    for short, name, version in (("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Library ", "2.0"), ("LGPL", "Lesser ", "2.1"),
+                                 ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0")):
+        spdx, title, number = f"{short}-{version}", f"GNU {name}General Public License", version.removesuffix(".0")
+        for work in ("program", "library"):
+            start = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {title}"
+            end = f"""This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {title} for more details. You should have
+received a copy of the {title} along with this {work}."""
+            by = "as published by the Free Software Foundation"
+            yield f"{spdx}-or-later", (f"{start} {by}, either version {number} of the License, or (at your option) any later "
+                                       f"version. {end}")
+            yield f"{spdx}-only", f"{start} {by}, version {number} of the License. {end}"
+            yield f"{spdx}-only", f"{start} version {number} {by}. {end}"
+        yield spdx, f"This work is licensed under the {title}, version {number}."
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for terms, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+        for version, area in (("4.0", "International"), ("3.0", "Unported")):
+            yield f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}."
+            yield f"CC-{terms}-{version}", f"This work is licensed under a Creative Commons {name} {version} {area} License."
+
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        yield file.name.removesuffix(".txt"), file.read_text("utf-8")
+
+
 #: The wording that the licences themselves prescribe, by SPDX identifier.
 TEMPLATES = (
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -22,20 +72,18 @@ compliance with the License. You may obtain a copy of the License at http://www.
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
 BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License."""),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
-any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
-the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-details. You should have received a copy of the GNU General Public License along with this program."""),
+    ("BSD-3-Clause", f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission. {_BSD_WARRANTY}"""),
+    ("BSD-2-Clause", f"{_BSD} {_BSD_WARRANTY}"),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("BSD-3-Clause", "This project is licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "This project is licensed under the BSD 2-Clause License."),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
+    *_full_texts(),
 )

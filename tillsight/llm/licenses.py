@@ -8,7 +8,6 @@ most templates drop out of a document before any passage is compared.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from math import ceil
 
@@ -35,46 +34,62 @@ class Templates:
     def __init__(self, templates: Sequence[tuple[str, str]], least: float):
         self.names = [name for name, _ in templates]
         self.least = least
-        self.counts = [Counter(bigrams(w).tolist()) for w in text_words([t for _, t in templates], PLAIN)]
-        self.known = np.unique(np.array([b for c in self.counts for b in c], np.uint64))
-        self.holds = np.array([[b in c for b in self.known.tolist()] for c in self.counts])
-
-    def _best(self, pairs: list[int], at: np.ndarray, template: int) -> list[Passage]:
-        """Matching passages that start and end with a bigram of one template."""
-        counts, size = self.counts[template], sum(self.counts[template].values())
+        pairs = [bigrams(w) for w in text_words([t for _, t in templates], PLAIN)]
+        self.known = np.unique(np.concatenate(pairs))
+        self.counts = np.stack([np.bincount(np.searchsorted(self.known, p), minlength=len(self.known))
+                                for p in pairs]).astype(np.int32)
+        self.holds = self.counts > 0
+        self.sizes = self.counts.sum(1).tolist()
+        self.needs = np.array([ceil(n * least / (2 - least) - 1e-9) for n in self.sizes])  # bigrams to share
+
+    def _best(self, column: np.ndarray, at: np.ndarray, template: int) -> list[Passage]:
+        """Matching passages that start and end with a bigram of one template.
+
+        ``column`` numbers the bigrams of the text that the template holds, ``at`` has their places.
+        """
+        size, need = self.sizes[template], int(self.needs[template])
         most = int(size * (2 - self.least) / self.least + 1e-9)  # bigrams of a passage
-        need = ceil(size * self.least / (2 - self.least) - 1e-9)  # bigrams that it must share
-        if len(at) < need:
+        firsts = np.flatnonzero(at[need - 1:] - at[:len(at) - need + 1] < most)
+        if not len(firsts):
             return []
-        found = []
-        for first in np.flatnonzero(at[need - 1:] - at[:len(at) - need + 1] < most).tolist():
-            left, common, best = dict(counts), 0, None
-            for place in at[first:np.searchsorted(at, at[first] + most)].tolist():
-                if left[pairs[place]]:
-                    left[pairs[place]] -= 1
-                    common += 1
-                    length = place - int(at[first]) + 1
-                    dice = 2 * common / (length + size)
-                    if dice >= self.least and (best is None or dice > best[0]):
-                        best = (dice, size, -int(at[first]), length)
-            if best:
-                found.append(best)
+        # A bigram that the template holds n times is shared if its n-th last occurrence lies before the passage.
+        order = np.argsort(column, kind="stable")
+        same = column[order]
+        back = np.arange(len(order)) - self.counts[template, same]
+        earlier = np.empty(len(order), np.int64)
+        earlier[order] = np.where(back >= np.searchsorted(same, same), order[np.maximum(back, 0)], -1)
+        stops = np.searchsorted(at, at[firsts] + most)
+        found, step = [], 1 + size // 16
+        for k in range(0, len(firsts), step):
+            if np.count_nonzero(earlier[firsts[k]:stops[k:k + step][-1]] < firsts[k]) < need:
+                continue   # all these passages together share too little
+            for first, stop in zip(firsts[k:k + step].tolist(), stops[k:k + step].tolist(), strict=True):
+                length = at[first:stop] - at[first] + 1
+                dice = 2 * np.cumsum(earlier[first:stop] < first) / (length + size)
+                best = int(dice.argmax())
+                if dice[best] >= self.least:
+                    found.append((float(dice[best]), size, -int(at[first]), int(length[best])))
         return found
 
     def passages(self, words: np.ndarray) -> list[dict]:
-        """The best matches that do not overlap, in text order; closer and longer ones win."""
+        """The best matches that do not overlap, in text order.
+
+        Whole licences go before notices and these before single lines, as they
+        may contain them; among templates of one such class, closer and longer
+        matches win.
+        """
         if len(words) < 2:
             return []
         pairs = bigrams(words)
         column = np.minimum(np.searchsorted(self.known, pairs), len(self.known) - 1)
         hits = np.flatnonzero(self.known[column] == pairs)
-        if not len(hits):
-            return []
-        listed = dict(zip(hits.tolist(), pairs[hits].tolist(), strict=True))
-        found = [(*p, t) for t in range(len(self.names))
-                 for p in self._best(listed, hits[self.holds[t, column[hits]]], t)]
+        column = column[hits]
+        held = self.holds[:, column]
+        found = [((self.sizes[t] > 30) + (self.sizes[t] > 600), *p, t)
+                 for t in np.flatnonzero(held.sum(1) >= self.needs).tolist()
+                 for p in self._best(column[held[t]], hits[held[t]], t)]
         taken: list[tuple[int, int, dict]] = []
-        for dice, _, start, length, template in sorted(found, reverse=True):
+        for _, dice, _, start, length, template in sorted(found, reverse=True):
             start, end = -start, length - start + 1
             if all(end <= a or b <= start for a, b, _ in taken):
                 taken.append((start, end, {"license": self.names[template], "first_word": start,
