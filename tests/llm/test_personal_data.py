@@ -66,6 +66,16 @@ def test_candidates_on_new_sentences(spark):
     assert sum(found[:5]) >= 4 and not any(found[5:]), found
 
 
+def test_phone_lists(spark):
+    """A word announces all numbers after it, and clear phone formats need none.  All numbers are made up."""
+    rows = [("Tel. 020 7946 0958 or 020 7946 0959", 2), ("Phone: 5550104477, 5550104478", 2), ("Jane Roe (555) 010-4477", 1),
+            ("Jane Roe (555) 010-4477\nJohn Poe 555-010-2299\nAnn Loe 07700 900123\nKim Moe 0171/5550199", 4),
+            ("Order no. 5550104477 or 5550104478", 0), ("on 01.02.2020 12:30 we met", 0), ("the 5550104477 stars", 0)]
+    docs = spark.createDataFrame(rows, "text string, want int")
+    got = [(r.text, len(r.spans)) for r in with_personal_spans(docs, candidate_model(spark)).collect()]
+    assert got == rows
+
+
 def test_keeps_columns(spark):
     schema = "doc_id long, text string, spans int, row string"
     docs = spark.createDataFrame([(1, "to a@b.co", 3, "x"), (None, None, None, None)], schema)

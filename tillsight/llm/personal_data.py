@@ -28,15 +28,22 @@ _EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A
 _IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_NUMBER = r"(?<![0-9])\(?[0-9]{2,5}(?:[)./\x20-]{1,2}[0-9]{2,5}){1,4}+(?![0-9])|(?<![0-9])[0-9]{9,11}(?![0-9])"
+_NUMBER = r"(?<![0-9])\(?[0-9]{2,5}(?:[)./\x20-]{1,2}[0-9]{2,8}){1,4}+(?![0-9])|(?<![0-9])[0-9]{9,11}(?![0-9])"
 _SPELLED = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\]|\{at\}|\x20at\x20)\x20?"
             r"[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|\(dot\)|\[dot\]|\{dot\}|\x20dot\x20)\x20?[A-Za-z]{2,20}){1,4}+")
 
+#: Phone numbers by their format alone: groups after a trunk 0 (but no date), and North American ones.
+_CLEAR_PHONE = (r"^(?!\(?[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2})(?=(?:[^0-9]*[0-9]){9,11}[^0-9]*$)(?:"
+                r"\(?0[1-9][0-9]{0,3}[)./\x20-]{1,2}[0-9]{3,8}(?:[./\x20-][0-9]{2,4}){0,3}|0[1-9]([.\x20-])[0-9]{2}(?:\1[0-9]{2}){3}"
+                r"|\([2-9][0-9]{2}\)\x20?[0-9]{3}[.\x20-][0-9]{4}|[2-9][0-9]{2}([.-])[0-9]{3}\2[0-9]{4})$")
+
+#: Further numbers between such a word and a candidate, as in "Tel. 1234 or 5678".
+_LISTED = r"(?:[0-9][0-9()./\x20-]*+[^0-9]{0,6}+)*+$"
 #: Words that stand before personal numbers and addresses, and before other numbers.
 _PERSONAL = (r"(?i)\b(phone|tel|telephone|call|mobile|cell|fax|whatsapp|sms|text|ring|reach|contact|dial"
-             r"|mail|e-?mail|write|telefon|appelez|llame|m[oó]vil|rufen)\b[^0-9]{0,20}$")
+             r"|mail|e-?mail|write|telefon|appelez|llame|m[oó]vil|rufen)\b[^0-9]{0,20}" + _LISTED)
 _OTHER = (r"(?i)\b(order|invoice|isbn|issn|ref|reference|no|number|version|page|pages|serial|sku|date"
-          r"|total|price|usd|eur|build|article|section|lines?|id|between|from|since|ticket)\b[^0-9]{0,12}$")
+          r"|total|price|usd|eur|build|article|section|lines?|id|between|from|since|ticket|years?)\b[^0-9]{0,12}" + _LISTED)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -45,15 +52,18 @@ def _matches(text: Column, pattern: str) -> Column:
                          lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
+    last = lambda text: F.right(text, F.lit(40))
+
     def step(state, x):
         start = state["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["value"]), F.lit(0))
-        here = F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"),
-                                F.right(x["gap"], F.lit(40)).alias("before")))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.when(
+        before = last(F.concat(state["before"], last(x["gap"])))
+        here = F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before")))
+        seen = last(F.concat(before, F.coalesce(x["value"], F.lit(""))))
+        return F.struct(end.alias("at"), seen.alias("before"), F.concat(state["found"], F.when(
             x["value"].isNotNull(), here).otherwise(none)).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("found"))
     return F.when(text.rlike(pattern), F.aggregate(between, start, step, lambda s: s["found"])).otherwise(none)
 
 
@@ -83,6 +93,10 @@ def _base(text: Column) -> dict[str, Column]:
     }
 
 
+#: Length of what ``_features`` returns.
+N_FEATURES = 13
+
+
 def _features(span: Column) -> list[Column]:
     """Format and context of a candidate, as numbers."""
     value, before = span["value"], span["before"]
@@ -92,7 +106,8 @@ def _features(span: Column) -> list[Column]:
         value.rlike(r"^\(?0|\("), value.rlike(r"^(?:19|20)[0-9]{2}\b|\b(?:19|20)[0-9]{2}$"),
         before.rlike(_PERSONAL), before.rlike(_OTHER), before.rlike(r"[A-Za-z0-9#$€£%_.,/:=-]$"),
         value.rlike(r"(?i)[(\[{](?:at|dot)[)\]}]"), value.rlike(r"(?i)\x20(?:at|dot)\x20"),
-        value.rlike(r"(?i)(?:\.|dot[)\]}]?)\x20?(?:com|net|org|edu|gov|info|io|de|fr|es|uk|eu)$"))]
+        value.rlike(r"(?i)(?:\.|dot[)\]}]?)\x20?(?:com|net|org|edu|gov|info|io|de|fr|es|uk|eu)$"),
+        value.rlike(_CLEAR_PHONE))]
 
 
 def _examples() -> Iterable[tuple[str, str, float]]:
@@ -111,9 +126,13 @@ def _examples() -> Iterable[tuple[str, str, float]]:
     for opening in personal:
         yield from (("phone", opening + x, 1.0) for x in phones)
         yield from (("email", opening + x, 1.0) for x in addresses)
+        # ten digits in a row after such a word can be called
+        yield from (("phone", opening + x, float(x == "1000000000")) for x in numbers)
+    neutral = ["the ", "with ", "and so, ", "Jane Roe ", "Ann Poe, Example Street, ", ""]
+    for opening in [*other, *neutral]:
+        # a format that only phone numbers have needs no word that announces it
+        yield from (("phone", opening + x, float(opening in neutral and x != "5550104477")) for x in phones)
         yield from (("phone", opening + x, 0.0) for x in numbers)
-    for opening in [*other, "the ", "with ", "and so, "]:
-        yield from (("phone", opening + x, 0.0) for x in [*phones, *numbers])
         yield from (("email", opening + x, 0.0) for x in phrases)
     for opening in [*other, "the ", "with "]:
         yield from (("email", opening + x, 1.0) for x in addresses[:2])
@@ -147,7 +166,7 @@ class CandidateModel:
             rows.filter("fold > 0"))
         self.trees = [(w, nested_tree(t._call_java("rootNode")))
                       for w, t in zip(model.treeWeights, model.trees, strict=True)]
-        score = self._score([F.col("features")[i] for i in range(12)])
+        score = self._score([F.col("features")[i] for i in range(N_FEATURES)])
         worst = rows.filter("fold = 0 and label = 0").groupBy("kind").agg(F.max(score)).collect()
         self.thresholds = {"phone": 0.0, "email": 0.0} | {k: max(0.0, s) for k, s in worst}
         rows.unpersist()
@@ -159,7 +178,7 @@ class CandidateModel:
         """The candidate spans that count as personal data of this kind."""
         def passes(span: Column) -> Column:
             values = F.array(F.array(*_features(span)))   # evaluated once for all trees
-            score = F.transform(values, lambda f: self._score([f[i] for i in range(12)]))[0]
+            score = F.transform(values, lambda f: self._score([f[i] for i in range(N_FEATURES)]))[0]
             return score > self.thresholds[kind]
 
         return F.filter(candidates, passes)
