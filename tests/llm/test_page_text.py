@@ -19,6 +19,13 @@ PAGES = [
      ["Flood & ferry", "It is over now"]),
     (f"<div><p>{STORY}</p><script>var a='<p>no</p>'</script><p>{STORY}</p></div><form>Name</form><!-- <p>x</p> -->",
      [STORY, STORY]),
+    (f"<body><form id=aspnetForm action=x><div><a href=/>Home</a></div><div><p>{STORY}</p><p>{STORY}</p></div></form></body>",
+     [STORY, STORY]),
+    (f"<body><form><article><p>{STORY}</p></article></form><div class=filler>{'<hr>' * 300}</div></body>", [STORY]),
+    (f"<div class='content has-sidebar'><p>{STORY}</p></div>", [STORY]),
+    (f"<div class='content no-sidebar'><article><p>{STORY}</p></article></div>", [STORY]),
+    (f"<div class='top-banner'><main><p>{STORY}</p></main></div><div class=sidebar><article><p>{STORY}</p></article></div>"
+     f"<section class=comments><article><p>{STORY}</p></article></section>", [STORY]),
     ("<article><p>unclosed <a href='x>broken</p><p>next</article>", None),
     ("", []), ("<", None), ("<p", []), ("&am <article>5 &lt; 6 &copy</article>", None),
 ]

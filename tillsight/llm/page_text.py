@@ -37,26 +37,46 @@ _OUTSIDE = re.compile(
     r"|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|recommended"
     r"|related|repl(?:y|ies)|respond|search|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar"
     r"|topbar|widget)(?:$|[\s_-]|\d)", re.I)
+#: Sections whose articles are other texts than that of the page.
+_SHUT = re.compile(
+    r"(?:^|[\s_-])(?:comments?|complementary|contentinfo|disqus|footer|promo|recommended|related|repl(?:y|ies)|respond"
+    r"|sidebar|sponsor(?:ed)?)(?:$|[\s_-]|\d)", re.I)
+#: Classes that tell what else a page has, such as has-sidebar.
+_LAYOUT = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.I)
+_FORM_END = re.compile(r"</form\b", re.I)
+_PAGE_PART = re.compile(r"<(?:article|div|h1|header|main|nav|section|table)\b", re.I)
 _INSIDE = re.compile(r"(?:^|[\s_-])(?:article|articlebody|entry|post|story|main)(?:$|[\s_-])", re.I)
 #: Kinds of page sections, as the tree sees them.
 OUTSIDE, OPEN, INSIDE = -1.0, 0.0, 1.0
+#: Outside as well, but no article or main element within opens the main text again.
+SHUT = -2.0
 
 
 def _section(name: str, attributes: str, around: float) -> float:
     """The kind of section that an element opens within a section of kind ``around``."""
-    if around == OUTSIDE or name in ("nav", "aside", "form", "footer", "dialog", "menu"):
-        return OUTSIDE
-    if name == "header" and around != INSIDE:
-        return OUTSIDE
+    if around == SHUT or name in ("nav", "aside", "footer", "dialog", "menu"):
+        return SHUT
+    if name == "form" or name == "header" and around != INSIDE:
+        around = OUTSIDE
     if attributes:
         names = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(attributes))
-        if name not in ("body", "html") and (_OUTSIDE.search(names) or _HIDDEN.search(attributes)):
-            return OUTSIDE
-        if _INSIDE.search(names):
+        if name not in ("body", "html"):
+            own = _LAYOUT.sub("", names)
+            if _HIDDEN.search(attributes) or _SHUT.search(own):
+                return SHUT
+            if _OUTSIDE.search(own):
+                return OUTSIDE
+        if around != OUTSIDE and _INSIDE.search(names):
             return INSIDE
     return INSIDE if name in ("article", "main") else around
 
 
+def _page_wide(html: str, start: int, end: int) -> bool:
+    """Whether a form from ``start`` to ``end`` is a wrapper of the page and not a part of it."""
+    body = max(html.find("<body", 0, start), 0)
+    return 2 * (end - start) > len(html) - body and bool(_PAGE_PART.search(html, start, end))
+
+
 def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
     """(text, words, words in links, kind of section) of each block in page order."""
     blocks, parts, linked = [], [], []
@@ -68,7 +88,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             in_links = len(unescape(" ".join(linked)).split())
-            blocks.append((text, text.count(" ") + 1, in_links, state))
+            blocks.append((text, text.count(" ") + 1, in_links, max(state, OUTSIDE)))
         parts.clear()
         linked.clear()
 
@@ -77,7 +97,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
         if link:
             linked.append(text)
 
-    at = 0
+    at = form_end = 0
     for m in _TOKEN.finditer(html):
         if m.start() > at:
             add(html[at:m.start()])
@@ -93,6 +113,12 @@ def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
             if not (m[4] and _HIDDEN.search(m[4])):
                 continue
         close()
+        kind = name
+        if name == "form" and not m[2] and at > form_end:
+            last_tag = _FORM_END.search(html, at)
+            form_end = last_tag.start() if last_tag else len(html)
+            if _page_wide(html, at, form_end):
+                kind = "div"
         if m[2]:
             if depth[name]:
                 last = ""
@@ -103,7 +129,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
                 name not in _VOID and m[4] and _section(name, m[4], state) != state):
             opened.append((name, state))
             depth[name] += 1
-            state = _section(name, m[4], state)
+            state = _section(kind, m[4], state)
     add(html[at:])
     close()
     return blocks
