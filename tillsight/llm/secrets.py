@@ -14,7 +14,9 @@ import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +37,16 @@ KINDS = tuple(d[0] for d in DETECTORS)
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\(?:u\{([0-9A-Fa-f]{1,6})\}|u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run and the whole lines of such characters that follow it, up to the padding or the end line of a PEM block.
+_BASE64 = re.compile(r"""[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*+(?!-----)[A-Za-z0-9+/_-]++(?=[=\r\n"'<,;)]|\Z))*+={0,2}""")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 _UNPACKERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", zlib.decompressobj),
               (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
-#: Characters of one unpacked piece, and how far two pieces overlap.
-PIECE, OVERLAP = 1 << 22, 1 << 12
+#: Bytes of one unpacked piece, how far two pieces overlap, and the longest encoded run that one piece holds.
+PIECE, OVERLAP, LONGEST_RUN = 1 << 22, 1 << 12, 1 << 24
+_ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\{}\r\n"
+_RUN, _STANDARD = _ENCODED[:66] + b"\r\n", bytes.maketrans(b"-_", b"+/")
+_RUN_START = re.compile(rb"[A-Za-z0-9+/_-]{16,}")
 
 Spans = set[tuple[int, int, int]]
 
@@ -109,46 +116,143 @@ def _readable(data: bytes) -> str | None:
     return text if text and all(c.isprintable() or c.isspace() for c in text) else None
 
 
-def _unpacked(data: bytes) -> Iterator[bytes]:
-    """Decompressed data in overlapping pieces, so a small text cannot fill the memory."""
-    for magic, unpacker in _UNPACKERS:
-        if data.startswith(magic):
-            tool, tail = unpacker(), b""
-            try:
-                while not tool.eof:
-                    piece = tool.decompress(data, PIECE)
-                    data = getattr(tool, "unconsumed_tail", b"")
-                    if not piece:
-                        break
-                    yield tail + piece
-                    tail = piece[-OVERLAP:]
-            except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
-                pass
+def _inflated(source: Callable[[], Iterable[bytes]], unpacker: Callable) -> Iterator[bytes]:
+    """The decompressed bytes of a source, in pieces."""
+    tool = unpacker()
+    try:
+        for data in source():
+            while not tool.eof:
+                piece = tool.decompress(data, PIECE)
+                data = getattr(tool, "unconsumed_tail", b"")
+                if not piece:
+                    break
+                yield piece
+    except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
+        pass
+
+
+def _from_base64(source: Callable[[], Iterable[bytes]], start: int) -> Iterator[bytes]:
+    """The bytes that the base64 run at ``start`` of a source encodes, in pieces."""
+    rest = b""
+    for piece in source():
+        if start >= len(piece):
+            start -= len(piece)
+            continue
+        piece, start = piece[start:], 0
+        after = piece.lstrip(_RUN)
+        rest += piece[:len(piece) - len(after)].translate(_STANDARD, b"\r\n")
+        if after:
+            break
+        whole = len(rest) // 4 * 4
+        yield base64.b64decode(rest[:whole])
+        rest = rest[whole:]
+    rest = rest[:len(rest) - (len(rest) % 4 == 1)]
+    yield base64.b64decode(rest + b"=" * (-len(rest) % 4))
+
+
+def _unpacked(source: Callable[[], Iterable[bytes]], plain: bool = False) -> Iterator[bytes]:
+    """Data without any of its layers of compression, in overlapping pieces.
+
+    Data that has none yields nothing unless ``plain``.  Pieces keep a small text
+    from filling the memory.  An encoded run at the end of a piece moves to the
+    next one; one too long for that is decoded as a stream.
+    """
+    seen = set()
+    while True:
+        head = next(iter(source()), b"")
+        unpacker = next((u for magic, u in _UNPACKERS if head.startswith(magic)), None)
+        if unpacker is None or head in seen:   # data can unpack to itself
+            break
+        inner = partial(_inflated, source, unpacker)
+        first = list(islice(inner(), 2))
+        if not first:
+            break
+        seen.add(head)
+        source = inner if len(first) > 1 else partial(list, first)
+    if not seen and not plain:
+        return
+    kept, read, streamed = b"", 0, False
+    for piece in source():
+        kept += piece
+        read += len(piece)
+        end = len(kept.rstrip(_ENCODED))
+        streamed = streamed and end == 0
+        if len(kept) - end > LONGEST_RUN and not streamed:
+            run = _RUN_START.search(kept, end)
+            if run:
+                yield from _unpacked(partial(_from_base64, source, read - len(kept) + run.start()), True)
+            streamed = True
+        if streamed:
+            end = len(kept)
+        if end > OVERLAP:
+            yield kept[:end]
+            kept = kept[end - OVERLAP:]
+    yield kept
+
+
+def _runs(m: re.Match) -> Generator[list[tuple[int, int]], bool, None]:
+    """Places of the lines of each run that a match may hold; send whether the run could be decoded.
+
+    Tools wrap at a fixed width, so lines between the first and the last are
+    equally long.  Lines of a decoded run are not tried again.
+    """
+    lines = [x.span() for x in _LINE.finditer(m.string, m.start(), m.end())]
+    size = [b - a for a, b in lines] + [0]
+    at = 0
+    while at < len(lines):
+        last = at + 1
+        while last < len(lines) and size[last] == size[at + 1]:
+            last += 1
+        longer = last + (last < len(lines) and size[last] < size[at + 1])
+        for end in sorted({longer, last, last - 1, at + 1}, reverse=True):
+            if end > at and size[at] >= 16 and (yield lines[at:end]):
+                at = end
+                break
+        else:
+            at += 1
 
 
 def _encoded(layer: Layer) -> Iterator[Layer]:
-    """Base64 runs of a layer, as text or as compressed text."""
+    """Base64 runs of a layer, also over several lines, as text or as compressed text."""
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").translate({45: 43, 95: 47})
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        text = _readable(data)
-        if text is not None:
-            ends = np.cumsum([len(c.encode()) for c in text])
-            starts = np.concatenate(([0], ends[:-1]))
-            last = m.end() - m.start() - 1
-            places = [layer.place(m.start() + min(a * 4 // 3, last), m.start() + min(-(-b * 4 // 3), last + 1))
-                      for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-            yield Layer(text, *np.array(places).T)
-            continue
-        start, end = layer.place(m.start(), m.end())
-        for piece in _unpacked(data):
-            text = piece.decode("utf-8", "replace")
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+        runs, decoded = _runs(m), None
+        while True:
+            try:
+                lines = runs.send(decoded)
+            except StopIteration:
+                break
+            decoded = False
+            for found in _decoded(layer, lines, m.end()):
+                decoded = True
+                yield found
+
+
+def _decoded(layer: Layer, lines: list[tuple[int, int]], stop: int) -> Iterator[Layer]:
+    """The text in the base64 run that ``lines`` make up; its padding ends at ``stop`` if it has any."""
+    run = "".join(layer.text[a:b] for a, b in lines).translate({45: 43, 95: 47})
+    if len(run) % 4 == 1:
+        return
+    try:
+        data = base64.b64decode(run + "=" * (-len(run) % 4))
+    except binascii.Error:
+        return
+    end = lines[-1][1]
+    if layer.text[end:stop].strip("=") == "":
+        end = stop
+    text = _readable(data)
+    if text is not None:
+        place = np.concatenate([np.arange(a, b) for a, b in lines])
+        starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)   # first bytes of characters
+        ends = np.append(starts[1:], len(data))
+        begin, until = place[starts * 4 // 3], place[np.minimum(-(-ends * 4 // 3), len(place)) - 1] + 1
+        if layer.begin is not None:
+            begin, until = layer.begin[begin], layer.end[until - 1]
+        yield Layer(text, begin, until)
+        return
+    start, end = layer.place(lines[0][0], end)
+    for piece in _unpacked(lambda: [data]):
+        text = piece.decode("utf-8", "replace")
+        yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
 
 
 def find_secrets(text: str) -> tuple[Spans, Spans]:
