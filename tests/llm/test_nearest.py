@@ -61,11 +61,17 @@ def test_two_hashes_on_close_groups(spark):
     assert compare(spark, rows, hashes=2, tables=10, probes=4) >= 0.9
 
 
+def test_few_vectors_are_all_found(spark):
+    rnd = np.random.default_rng(5)
+    assert compare(spark, [(i, rnd.normal(size=64)) for i in range(15)]) == 1
+    assert compare(spark, [(i, rnd.normal(size=3)) for i in range(30)]) == 1
+
+
 def test_odd_rows(spark):
     schema = "vec_id long, embedding array<float>, query int, id string"
     rows = [(0, [1.0, 0.0], 1, "x"), (0, [1.0, 0.0], 1, "x"), (1, [0.5, 0.0], 1, "x"), (2, None, 1, "x"), (3, [0.0, 0.0], 1, "x"),
             (4, [None, 1.0], 1, "x"), (5, [float("nan"), 1.0], 1, "x"), (None, [1.0, 1.0], 1, "x"), (20, [1.0], 1, "x"),
             (40, [float("inf"), 0.0], 1, "x"), (60, [], 1, "x")]
-    got = nearest_neighbours(spark.createDataFrame(rows, schema), F.col("vec_id") % 20 == 0, probes=2).collect()
+    got = nearest_neighbours(spark.createDataFrame(rows, schema), F.col("vec_id") % 20 == 0).collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 0.5)]
     assert nearest_neighbours(spark.createDataFrame([], schema), F.col("vec_id") % 20 == 0).count() == 0

@@ -3,7 +3,8 @@
 Vectors are turned by fast pseudo-rotations (three rounds of random signs and a
 Hadamard transform) and assigned to the nearest signed axis.  A query probes the
 several axes nearest to it in each of a few tables, and all vectors found there
-are ranked by their exact inner products.
+are ranked by their exact inner products.  A query that finds too few vectors is
+compared with all.
 
 Inner products also grow with a vector's length.  So the vectors are divided
 into bands of similar length, and within a band each is completed to a common
@@ -47,12 +48,16 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
 
 
 def nearest_axes(vectors: np.ndarray, table: int, count: int, hashes: int) -> np.ndarray:
-    """The ``count`` ** ``hashes`` best buckets of each row; a bucket names one axis for each hash."""
+    """The ``count`` ** ``hashes`` best buckets of each row; a bucket names one axis for each hash.
+
+    Rows with fewer than ``count`` signed axes get all of them.
+    """
     buckets = np.zeros((len(vectors), 1), np.int64)
     for k in range(hashes):
         turned = rotated(vectors, table * hashes + k)
         turned = np.concatenate((turned, -turned), 1)
-        axes = np.argpartition(-turned, count - 1, 1)[:, :count] if count > 1 else turned.argmax(1)[:, None]
+        most = min(count, turned.shape[1])
+        axes = np.argpartition(-turned, most - 1, 1)[:, :most] if count > 1 else turned.argmax(1)[:, None]
         buckets = (buckets[:, :, None] * turned.shape[1] + axes[:, None, :]).reshape(len(vectors), -1)
     return buckets
 
@@ -111,6 +116,30 @@ def _best(queries: pd.DataFrame, vectors: pd.DataFrame, top: int) -> pd.DataFram
                          "scores": list(np.take_along_axis(scores, order, 1))})
 
 
+def _compared(queries: DataFrame, vectors: DataFrame, key: list[str], top: int) -> DataFrame:
+    """(query, found, score) of the ``top`` best vectors of every group of rows (id, vector, *key)."""
+    left = queries.select(*(F.col(c).alias(f"query_{c}") for c in key), F.col("id").alias("id"), F.col("vector").alias("vector"))
+    found = left.groupBy(*(f"query_{k}" for k in key)).cogroup(vectors.groupBy(*key)).applyInPandas(
+        lambda q, v: _best(q, v, top), "query long, found array<long>, scores array<double>")
+    return found.select("query", F.explode(F.arrays_zip("found", "scores")).alias("x")).groupBy(
+        "query", F.col("x.found").alias("found")).agg(F.max("x.scores").alias("score"))
+
+
+def _compared_with_all(queries: DataFrame, vectors: DataFrame, top: int) -> DataFrame:
+    """``_compared`` for queries (id, vector) and all vectors with as many components, in blocks."""
+    width = F.size("vector").alias("width")
+    blocks = lambda rows, name: rows.groupBy(width).agg(F.ceil(F.count("*") / BLOCK).alias(name))
+    sizes = F.broadcast(blocks(queries, "query_parts").join(F.broadcast(blocks(vectors, "parts")), "width"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select("id", "vector", width).join(sizes, "width").select(
+            "id", "vector", "width", F.pmod(F.xxhash64("id"), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other))
+
+    return _compared(dealt(queries, "query_part", "part"), dealt(vectors, "part", "query_part"),
+                     ["width", "part", "query_part"], top)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, top: int = 20, tables: int = 10, probes: int = 24,
                        hashes: int = 1) -> DataFrame:
     """The ``top`` nearest rows found for each row of ``vectors`` (vec_id, embedding, ...) that ``queries`` selects.
@@ -145,20 +174,20 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, top: int = 20, table
     parts = index.select("band", "place", "part", "part_parts").distinct()
     query_parts = probing.select("band", "place", "query_part").distinct()
     key = ["band", "place", "part", "query_part"]
-    left = probing.join(parts, ["band", "place"]).select(
-        F.col("id").alias("id"), F.col("vector").alias("vector"), *(F.col(k).alias(f"query_{k}") for k in key))
+    left = probing.join(parts, ["band", "place"]).select("id", "vector", *key)
     right = index.join(query_parts, ["band", "place"]).select("id", "vector", *key)
-    found = left.groupBy(*(f"query_{k}" for k in key)).cogroup(right.groupBy(*key)).applyInPandas(
-        lambda q, v: _best(q, v, top + 1), "query long, found array<long>, scores array<double>")
 
-    pairs = found.select("query", F.explode(F.arrays_zip("found", "scores")).alias("x")).groupBy(
-        "query", F.col("x.found").alias("found")).agg(F.max("x.scores").alias("score"))
-    order = [F.desc("score"), F.asc("vec_id")]
-    near = pairs.join(kinds.select(F.col("id").alias("found"), "ids"), "found").select(
-        "query", "score", F.explode("ids").alias("vec_id"))
-    near = near.withColumn("n", F.row_number().over(W.partitionBy("query").orderBy(*order))).filter(
-        F.col("n") <= top + 1)
-    lists = near.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("n", "vec_id", "score"))).alias("near"))
+    def listed(pairs: DataFrame) -> DataFrame:
+        order = [F.desc("score"), F.asc("vec_id")]
+        near = pairs.join(kinds.select(F.col("id").alias("found"), "ids"), "found").select(
+            "query", "score", F.explode("ids").alias("vec_id"))
+        near = near.withColumn("n", F.row_number().over(W.partitionBy("query").orderBy(*order))).filter(
+            F.col("n") <= top + 1)
+        return near.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("n", "vec_id", "score"))).alias("near"))
+
+    full = stored(listed(_compared(left, right, key, top + 1)).filter(F.size("near") > top), "near")
+    short = stored(asked.select("id", "vector").join(full.select(F.col("query").alias("id")), "id", "left_anti"), "short")
+    lists = full.union(listed(_compared_with_all(short, kinds.select("id", "vector"), top + 1)))
     own = asking.select(F.col("vec_id").alias("query_id"), F.col("id").alias("query")).join(lists, "query")
     others = F.slice(F.filter("near", lambda s: s["vec_id"] != F.col("query_id")), 1, top)
     return own.select("query_id", F.posexplode(others).alias("at", "x")).select(
