@@ -31,9 +31,10 @@ def test_links_decide_unruled_hosts(spark):
     link = lambda *hosts: "".join(f"<a class=x href='https://{h}/'>x</a>" for h in hosts)
     rows = [(1, "http://bad.net/es/", link("worse.org"), "x", 1), (2, "http://farm.org/", link("bad.net", "bad.net"), "x", 1),
             (3, "http://good.com/", link("news.org", "Good.com"), "x", 1), (4, "http://news.org/", link("good.com"), "x", 1),
-            (5, "http://lone.org/", "<a href='/local'>x</a>", "x", 1), (6, "http://farm.org/", None, "x", 1)]
+            (5, "http://lone.org/", "<a href='/local'>x</a>", "x", 1), (6, "http://farm.org/", None, "x", 1),
+            (7, "http://mill.org/", "<a href=\"//bad.net/a\">x</a>", "x", 1)]
     got = {r.page_id: r.verdict for r in judged_urls(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block"}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block", 7: "block"}
 
 
 def test_scores(spark):

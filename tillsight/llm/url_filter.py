@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LINK = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+_LINK = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
 #: (rule, verdict); a rule is a host, which includes its subdomains, and the start of a path.
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -48,10 +48,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """(source, target, links) between different hosts, from the absolute links of all pages."""
+    """(source, target, links) between different hosts, from all links that name a host, with or without a scheme."""
     links = pages.select(url_host(F.col("url")).alias("source"), F.explode(
         F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("link"))
-    return links.select("source", url_host(F.col("link")).alias("target")).filter(
+    link = F.when(F.col("link").startswith("//"), F.concat(F.lit("https:"), "link")).otherwise(F.col("link"))
+    return links.select("source", url_host(link).alias("target")).filter(
         "source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(
             F.count("*").alias("links"))
 
