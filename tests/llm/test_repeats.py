@@ -38,7 +38,7 @@ def made_up_texts(seed: int) -> list[str | None]:
     for _ in range(12):
         k = picks.randrange(400)
         texts.append(long[:k] + "#" + long[k + 1:])
-    return [*texts, long, long, None, "", "ab" * 90, "x" * 200, "x" * 39, "abab" * 20, long[200:] + long[:200]]
+    return [*texts, long, long, None, "", "ab" * 90, "x" * 200, "x" * 39, "abab" * 20, "single period " * 4, long[200:] + long[:200]]
 
 
 def test_sorted_suffixes():

@@ -8,7 +8,7 @@ bytes, and blind tries order those that agree for longer.
 Only suffixes that may have an equal are sorted, and each sort is one bounded
 group.  A suffix belongs to the least hash among the shorter strings ("grams")
 inside its first bytes, so equal strings have the same one.  Neighbouring
-suffixes with the same least hash form a piece of text.  Pieces whose hash occurs
+suffixes that belong to the same gram form a piece of text.  Pieces whose hash occurs
 once are done; equal pieces are counted and only one of them is sorted.  Where
 very many different pieces share a hash, their strings are counted one by one by
 a hash of the whole string, which Spark sums up in every task first.
@@ -70,17 +70,16 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 def pieces(data: np.ndarray, length: int, window: int = 1 << 18) -> np.ndarray:
     """Columns start, suffixes, key and print of the pieces of one text, ``window`` suffixes at a time."""
     out = [np.empty((4, 0), np.int64)]
+    place = np.uint64((1 << (window + length).bit_length()) - 1)
     for at in range(0, len(data) - length + 1, window):
         hashes = Hashes(data[at:at + window + length - 1])
         gram = length // 2
-        keys = _least(hashes(np.arange(len(hashes.sums) - gram), gram), length - gram + 1)
-        start = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
-        # text with a short period has endless pieces; they are cut
-        parts = -(-np.diff(start) // length)
-        first = np.repeat(start[:-1], parts)
-        first += (np.arange(len(first)) - np.repeat(np.cumsum(parts) - parts, parts)) * length
-        count = np.diff(np.concatenate((first, [len(keys)])))
-        out.append(np.stack((first + at, count, keys[first].view(np.int64),
+        grams = hashes(np.arange(len(hashes.sums) - gram), gram)
+        # the last bits hold the place, so that of equal grams the first counts
+        least = _least(grams & ~place | np.arange(len(grams), dtype=np.uint64), length - gram + 1) & place
+        first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
+        count = np.diff(np.append(first, len(least)))
+        out.append(np.stack((first + at, count, grams[least[first]].view(np.int64),
                              hashes(first, count + length - 1).view(np.int64))))
     return np.concatenate(out, 1)
 
