@@ -13,9 +13,9 @@ def test_segment_counts_are_one_row(spark):
     rows = [("1", "Prime Connoisseur"), ("1", "Prime Connoisseur"), ("2", "Prime Connoisseur"),
             ("2", "Menswear Specialist"), ("3", None)]
     labels = spark.createDataFrame(rows, "vip_main_no string, persona string")
-    want = {"average": 0, "prime": 2, "menswear": 1, "outerwear": 0, "bottoms_dresses": 0, "total": 2}
-    assert [r.asDict() for r in segment_counts(labels).collect()] == [want]
-    assert [r.total for r in segment_counts(labels.limit(0)).collect()] == [0]
+    want = ("no. of customer", 3, 1, None, None, None, 5)
+    assert [tuple(r) for r in segment_counts(labels).collect()] == [want]
+    assert [tuple(r)[1:] for r in segment_counts(labels.limit(0)).collect()] == [(None,) * 5 + (0,)]
 
 
 def test_report_files_are_sorted_and_wide(spark):

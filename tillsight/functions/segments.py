@@ -25,6 +25,8 @@ LABEL_ORDER = (
     ("Bottoms and Dresses Diva", "bottoms_dresses"),
 )
 LABELS = tuple(label for label, _ in LABEL_ORDER)
+# the labels in the order of the quarterly counts and the stored profiles
+REPORT_LABELS = (*LABELS[1:], LABELS[0])
 
 # main code that is split into sub segments, and sub code -> merged code
 DEFAULT_SPLIT_CODE = 2

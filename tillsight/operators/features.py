@@ -63,7 +63,7 @@ def tag_qty_features(sales: DataFrame, tags: DataFrame) -> DataFrame:
     only.
     """
     joined = spread_join(sales.select("vip_main_no", "item_desc", "sold_qty"),
-                         tags.select("item_desc", "tags"), "item_desc", by="vip_main_no", how="inner")
+                         tags.select("item_desc", "tags"), "item_desc", how="inner")
     rows = joined.select("vip_main_no", "sold_qty", F.explode("tags").alias("tag"))
     return (rows.groupBy("vip_main_no", F.concat(F.lit("tag_"), F.col("tag"), F.lit("_qty")).alias("feature"))
             .agg(F.sum("sold_qty").cast("bigint").alias("qty"))
@@ -145,7 +145,7 @@ def feature_statistics(long_features: DataFrame, customers: DataFrame) -> DataFr
 
 def standardise(long_dense: DataFrame, stats: DataFrame) -> DataFrame:
     """(qty - mean) / std per row; a feature with std 0 gives 0."""
-    joined = spread_join(long_dense, stats, "feature", by="vip_main_no", how="inner")
+    joined = spread_join(long_dense, stats, "feature", how="inner")
     value = F.when(F.col("std") > 0, (F.col("qty").cast("double") - F.col("mean")) / F.col("std")).otherwise(F.lit(0.0))
     return joined.select("vip_main_no", "feature", value.alias("value"))
 
@@ -172,7 +172,7 @@ def customer_demographics(sales: DataFrame, first_purchases: DataFrame, as_of) -
     ``sales`` must carry the line demographics (see ``feature_sales``).
     """
     joined = spread_join(sales, first_purchases.select("vip_main_no", "first_pur_cm"),
-                         "vip_main_no", by="order_date")
+                         "vip_main_no")
     bucket = tenure_bucket(tenure_years(F.col("first_pur_cm"), as_of))
     return (joined.groupBy("vip_main_no", bucket.alias("tenure_bucket"))
             .agg(F.min(sex_bucket(F.col("customer_sex"))).alias("sex"),

@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Parts into which the rows of every key are dealt.  The lookup is repeated as often.
-PARTS = 8
 
+def spread_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to ``lookup`` on the column ``on``, so that the rows of one key can be split.
 
-def spread_join(rows: DataFrame, lookup: DataFrame, on: str, by: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``lookup`` on the column ``on``, dealing each key's rows out by ``by``.
-
-    A shared counter card can hold a third of all lines.  Its rows are joined
-    in :data:`PARTS` parts, and as the key alone no longer names a partition,
-    adaptive execution can split these parts further, whatever is grouped by
-    afterwards.  The result is that of the plain join.  No size is measured
-    here: Spark broadcasts a lookup by its own size statistics.
+    A shared counter card can hold a third of all lines.  Adaptive execution
+    splits such a key unless a later step relies on its rows lying together.
+    Here they are dealt by the key and its hash, on which no later step relies.
+    The result is that of the plain join, and Spark broadcasts a lookup table by
+    its own size statistics, with each row once.
     """
-    copies = lookup.withColumn("_part", F.explode(F.array(*map(F.lit, range(PARTS)))))
-    part = F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int")
-    return rows.withColumn("_part", part).join(copies, [on, "_part"], how).drop("_part")
+    # as text, since the hash of a number depends on its type
+    rows, lookup = (side.withColumn("_dealt", F.xxhash64(F.col(on).cast("string"))) for side in (rows, lookup))
+    return rows.join(lookup, [on, "_dealt"], how).drop("_dealt")

@@ -3,9 +3,9 @@ dimension versions, and build the enriched transaction mart.
 
 Shuffle plan of :func:`sales_mart` (the largest job):
 
-* the invoice totals of the net-zero rule are computed from a narrow
-  projection of *all* lines, repartitioned once by invoice key; the distinct
-  step and the per-invoice sum reuse that partitioning (no second exchange);
+* for the net-zero rule a narrow projection of *all* lines is repartitioned once
+  by invoice key; the distinct step and the choice of invoices in scope reuse that
+  partitioning (no second exchange);
 * the scoped lines (one brand, region and window) are semi-joined to the kept
   invoices; only they carry all columns through a shuffle;
 * dimensions are broadcast where Spark's size statistics allow it;
@@ -18,14 +18,17 @@ without an invoice key are dropped before any shuffle on that key.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.categories import dots_to_underscores
 from tillsight.functions.cleaning import (
     clean_text, composite_key, text_to_date, text_to_int, text_to_money)
 from tillsight.operators.joins import spread_join
+from tillsight.sources.sinks import stored
 
 # text columns of a sales line, trimmed and kept as text
 LINE_TEXT_COLUMNS = (
@@ -98,7 +101,7 @@ def attach_customer_id(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     A card with two ids yields the line twice.  Lines without a card keep a
     null id.
     """
-    joined = spread_join(lines, pairs.withColumnRenamed("vip_main_no", "_main"), "vip_no", by="order_date")
+    joined = spread_join(lines, pairs.withColumnRenamed("vip_main_no", "_main"), "vip_no")
     return joined.withColumn("vip_main_no", F.coalesce(F.col("_main"), F.col("vip_no"))).drop("_main")
 
 
@@ -194,30 +197,109 @@ def enrich_lines(lines: DataFrame, sku: DataFrame, subcat: DataFrame, shops: Dat
             .withColumn("item_subcat_desc", dots_to_underscores(F.col("item_subcat_desc"))))
 
 
+def line_mark() -> Column:
+    """A hash of all columns of a cleaned line, in which null differs from every value."""
+    parts = [part for c in CLEAN_LINE_COLUMNS for part in (F.col(c), F.col(c).isNull())]
+    return F.xxhash64(*parts)
+
+
+def invoice_totals(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(sales_main_key, total) of the sold quantity over ``lines``, each of which counts.
+
+    ``lines`` has sales_main_key, vip_no and sold_qty.  A line counts once for
+    each customer id of its card.  Cards are summed up first, so only one row for
+    each invoice and card is joined.
+    """
+    cards = lines.groupBy("sales_main_key", "vip_no").agg(F.sum("sold_qty").alias("_qty"))
+    ids = pairs.groupBy("vip_no").agg(F.count("*").alias("_ids"))
+    return (spread_join(cards, ids, "vip_no").groupBy("sales_main_key")
+            .agg(F.sum(F.col("_qty") * F.coalesce("_ids", F.lit(1))).alias("total")))
+
+
+def scope_rules(start: dt.date | str, end: dt.date | str, brand: str, region: str) -> dict[str, Column]:
+    """What a cleaned line must fulfil to be reported, by the name of the rule it breaks otherwise."""
+    return {
+        "out_of_window": F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")),
+        "other_brand": F.col("shop_brand") == brand,
+        "other_region": F.col("region_key") == region,
+        "not_valid": F.col("valid_tx_flag") == "1",
+        "void": F.col("void_flag").isNull(),
+    }
+
+
+def scoped_invoices(lines: DataFrame, pairs: DataFrame, in_scope: Column) -> DataFrame:
+    """Keys of invoices with a line in scope whose total quantity over all their lines is not 0 or null.
+
+    Lines that are equal in all cleaned columns count once.  All lines are
+    shuffled once by invoice, as a key, a card, a quantity and a hash; the other
+    steps see only the invoices in scope.
+    """
+    narrow = (lines.where(F.col("sales_main_key").isNotNull())
+              .select("sales_main_key", "vip_no", "sold_qty", line_mark().alias("_line"),
+                      F.coalesce(in_scope, F.lit(False)).alias("_scoped"))
+              .repartition("sales_main_key").distinct())
+    wanted = narrow.withColumn("_wanted", F.max("_scoped").over(Window.partitionBy("sales_main_key"))).where("_wanted")
+    return invoice_totals(wanted, pairs).where("total <> 0").select("sales_main_key")
+
+
+def mart_of_lines(lines: DataFrame, card_alias: DataFrame, sku_versions: DataFrame, main_categories: DataFrame,
+                  subcat_versions: DataFrame, shop_versions: DataFrame, start: dt.date | str, end: dt.date | str,
+                  brand: str = "CM", region: str = "HK") -> DataFrame:
+    """The transaction mart of cleaned lines; see :func:`sales_mart`.
+
+    Lines with an ``order_month`` come from the line store: only the months of
+    the window are read with all their columns.
+    """
+    in_scope = reduce(and_, scope_rules(start, end, brand, region).values())
+    pairs = card_alias_pairs(card_alias)
+    keep = scoped_invoices(lines, pairs, in_scope)
+    if "order_month" in lines.columns:
+        months = [F.date_format(F.lit(day).cast("date"), "yyyyMM") for day in (start, end)]
+        lines = lines.where(F.col("order_month").between(*months)).drop("order_month")
+    scoped = attach_customer_id(lines.where(in_scope & F.col("sales_main_key").isNotNull()), pairs)
+    enriched = enrich_lines(scoped.join(keep, "sales_main_key", "left_semi"),
+                            latest_sku_version(sku_versions, main_categories),
+                            latest_subcat_version(subcat_versions), latest_shop_version(shop_versions, brand))
+    return enriched.select(*SALES_MART_COLUMNS).distinct()
+
+
 def sales_mart(pos_lines: DataFrame, card_alias: DataFrame, sku_versions: DataFrame,
                main_categories: DataFrame, subcat_versions: DataFrame, shop_versions: DataFrame,
                start: dt.date | str, end: dt.date | str, brand: str = "CM",
                region: str = "HK", money_scale: int = 0) -> DataFrame:
     """Scoped, valid, enriched sales lines of one brand, region and window.
 
-    Invoices netting to zero quantity over *all* lines are removed first;
-    then lines are kept when dated in [start, end], of the store brand and
-    region, valid (flag '1') and not void.  Dimension ties multiply lines;
-    rows equal in all columns appear once.
+    Invoices netting to zero quantity over *all* their lines are removed first,
+    whatever brand, region or date these have; lines that differ in any column
+    count separately.  Then lines are kept when dated in [start, end], of the
+    store brand and region, valid (flag '1') and not void.  Dimension ties
+    multiply lines; rows equal in all columns appear once.
     """
-    lines = typed_sales_lines(pos_lines, money_scale)
-    pairs = card_alias_pairs(card_alias)
-    keep = nonzero_invoices(attach_customer_id(lines.select(
-        *[c for c in RESOLVED_COLUMNS if c != "vip_main_no"]), pairs))
-    scoped = lines.where(
-        F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-        & (F.col("shop_brand") == brand) & (F.col("region_key") == region)
-        & (F.col("valid_tx_flag") == "1") & F.col("void_flag").isNull()
-        & F.col("sales_main_key").isNotNull())
-    scoped = attach_customer_id(scoped, pairs).join(keep, "sales_main_key", "left_semi")
-    enriched = enrich_lines(scoped, latest_sku_version(sku_versions, main_categories),
-                            latest_subcat_version(subcat_versions), latest_shop_version(shop_versions, brand))
-    return enriched.select(*SALES_MART_COLUMNS).distinct()
+    return mart_of_lines(typed_sales_lines(pos_lines, money_scale), card_alias, sku_versions, main_categories,
+                         subcat_versions, shop_versions, start, end, brand, region)
+
+
+OUTCOMES = ("repeat", "no_invoice", "net_zero", "out_of_window", "other_brand", "other_region", "not_valid",
+            "void", "in_mart")
+
+
+def line_outcomes(pos_lines: DataFrame, card_alias: DataFrame, start: dt.date | str, end: dt.date | str,
+                  brand: str = "CM", region: str = "HK") -> DataFrame:
+    """Every different cleaned line with its ``copies`` among the raw lines and its ``outcome``.
+
+    The outcome is the first rule of :data:`OUTCOMES` that keeps the line out of
+    the transaction mart, or ``in_mart``.  It holds for one copy; the others are
+    repeats.
+    """
+    lines = typed_sales_lines(pos_lines).groupBy(*CLEAN_LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    lines = stored(lines, "counted_lines")
+    totals = invoice_totals(lines.where(F.col("sales_main_key").isNotNull()), card_alias_pairs(card_alias))
+    broken = F.when(F.col("sales_main_key").isNull(), "no_invoice").when(
+        F.coalesce("total", F.lit(0)) == 0, "net_zero")
+    for name, rule in scope_rules(start, end, brand, region).items():
+        broken = broken.when(~F.coalesce(rule, F.lit(False)), name)
+    return (lines.join(totals, "sales_main_key", "left").withColumn("outcome", broken.otherwise("in_mart"))
+            .select(*CLEAN_LINE_COLUMNS, "copies", "outcome"))
 
 
 def demographic_mart(card_alias: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def new_joiner_flag(first_purchases: DataFrame, cutoff) -> DataFrame:
 def new_joiner_sales(labelled_no_staff: DataFrame, flags: DataFrame) -> DataFrame:
     """Labelled (staff-excluded) lines of customers flagged as new joiners."""
     joiners = flags.where(F.col("new_joiner_flag") == 1).select("vip_main_no")
-    return spread_join(labelled_no_staff, joiners, "vip_main_no", by="order_date", how="left_semi")
+    return spread_join(labelled_no_staff, joiners, "vip_main_no", how="left_semi")
 
 
 def new_joiner_share(labelled_no_staff: DataFrame, flags: DataFrame, start=None, end=None) -> DataFrame:

@@ -199,7 +199,7 @@ def item_list_profile(labelled: DataFrame, items) -> DataFrame:
     """
     lines = in_window(labelled)
     if isinstance(items, DataFrame):
-        lines = spread_join(lines, items.select("item_desc").distinct(), "item_desc", by="order_date",
+        lines = spread_join(lines, items.select("item_desc").distinct(), "item_desc",
                             how="left_semi")
     else:
         lines = lines.where(F.col("item_desc").isin(*items))
@@ -327,7 +327,7 @@ def tag_profile(labelled: DataFrame, tag_tables: dict[str, DataFrame], start=Non
     lines = in_window(labelled, start, end)
     parts = []
     for tag_set, tags in tag_tables.items():
-        joined = spread_join(lines, tags.select("item_desc", "tags"), "item_desc", by="order_date")
+        joined = spread_join(lines, tags.select("item_desc", "tags"), "item_desc")
         parts.append(joined.select(
             F.lit(tag_set).alias("tag_set"),
             F.explode_outer("tags").alias("tag"),

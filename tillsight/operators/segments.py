@@ -57,6 +57,5 @@ def labelled_sales(mart: DataFrame, labels: DataFrame, brand: str = "CM",
                     & ~F.col("maincat_clean").isin(*PROFILE_EXCLUDED_MAINCATS)))
     if exclude_staff:
         lines = lines.where(F.col("sales_staff_flag").isNull() | (F.col("sales_staff_flag") != "Y"))
-    out = spread_join(lines, labels.withColumnRenamed("persona", "customer_tag"), "vip_main_no",
-                      by="order_date", how="inner")
+    out = spread_join(lines, labels.withColumnRenamed("persona", "customer_tag"), "vip_main_no", how="inner")
     return out.select(*LABELLED_COLUMNS, *LABELLED_EXTRA)

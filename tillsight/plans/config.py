@@ -37,7 +37,9 @@ class RunConfig:
 
     ``marts_dir`` names a folder written by ``mart_jobs.write_marts`` with the
     same parameters.  Jobs then read its transaction and first-purchase marts
-    instead of building them from sales lines.
+    instead of building them from sales lines.  ``lines_dir`` names a folder
+    written by ``mart_jobs.write_clean_lines``; marts are then built from its
+    months instead of the raw lines.
     """
 
     as_of: dt.date = DEFAULT_AS_OF
@@ -47,6 +49,7 @@ class RunConfig:
     exclude_staff: bool = False
     window: tuple[dt.date, dt.date] | None = field(default=None)
     marts_dir: str | None = None
+    lines_dir: str | None = None
 
     @property
     def start(self) -> dt.date:

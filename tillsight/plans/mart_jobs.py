@@ -4,6 +4,7 @@ the transaction mart and its companion demographic and first-purchase marts.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from tillsight.operators import mart as M
 from tillsight.operators.segments import LABELLED_COLUMNS, labelled_sales as label_lines
 from tillsight.operators.segments import segment_labels as merge_segments
 from tillsight.plans.config import DEFAULT_RUN, RunConfig
-from tillsight.sources import read_table, work_dir, write_table
+from tillsight.sources import RAW_SCHEMAS, read_table, work_dir, write_table
+from tillsight.sources.sinks import stored
 
 
 def run_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +37,61 @@ def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.clean_sales_lines(read_table(spark, tables_dir, "pos_lines"))
 
 
+def write_clean_lines(spark: SparkSession, tables_dir: str, folder: str) -> str:
+    """Store the cleaned lines with one partition for each order month.
+
+    Only the months that occur are replaced, so storing the same lines again
+    changes nothing.  Large months are written by several tasks.
+    """
+    lines = clean_sales_lines(spark, tables_dir).withColumn("order_month", F.date_format("order_date", "yyyyMM"))
+    (lines.hint("rebalance", "order_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_month").parquet(folder))
+    return folder
+
+
+def read_clean_lines(spark: SparkSession, folder: str, start: dt.date | None = None,
+                     end: dt.date | None = None) -> DataFrame:
+    """Stored cleaned lines, or those dated in [start, end], for which only their months are read."""
+    raw = spark.createDataFrame([], RAW_SCHEMAS["pos_lines"])
+    schema = M.typed_sales_lines(raw).schema.add("order_month", "string")
+    lines = spark.read.schema(schema).parquet(folder)
+    if start:
+        lines = lines.where((F.col("order_month") >= f"{start:%Y%m}") & (F.col("order_date") >= F.lit(start)))
+    if end:
+        lines = lines.where((F.col("order_month") <= f"{end:%Y%m}") & (F.col("order_date") <= F.lit(end)))
+    return lines
+
+
+def clean_lines_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines, stored by order month and read back."""
+    return read_clean_lines(spark, write_clean_lines(spark, tables_dir, work_dir(spark, "clean_lines")))
+
+
+def write_reconciliation(spark: SparkSession, tables_dir: str, folder: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Lines, quantity and amount for each outcome of the raw lines.
+
+    ``folder/left_out`` gets every line that is not in the mart, with its
+    outcome and the number of its ``copies``.
+    """
+    lines = stored(M.line_outcomes(read_table(spark, tables_dir, "pos_lines"), read_table(spark, tables_dir, "card_alias"),
+                                   cfg.start, cfg.end, cfg.brand, cfg.region), "line_outcomes")
+    repeats = lines.where("copies > 1").withColumns({"copies": F.col("copies") - 1, "outcome": F.lit("repeat")})
+    lines = lines.withColumn("copies", F.lit(1).cast("long")).unionByName(repeats)
+    write_table(lines.where("outcome <> 'in_mart'"), f"{folder}/left_out", partition_by=["outcome"])
+    found = lines.groupBy("outcome").agg(
+        F.sum("copies").alias("lines"), F.sum(F.col("sold_qty") * F.col("copies")).alias("qty"),
+        F.sum(F.col("net_amt_hkd").cast("decimal(20,0)") * F.col("copies")).alias("amount"))
+    names = spark.createDataFrame([(name,) for name in M.OUTCOMES], "outcome string")
+    return names.join(found, "outcome", "left").select("outcome", *(
+        F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+        for c, kind in (("lines", "bigint"), ("qty", "bigint"), ("amount", "decimal(20,0)"))))
+
+
+def mart_reconciliation(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """What became of every raw line: in the mart, or kept out by the first rule that applies."""
+    return write_reconciliation(spark, tables_dir, work_dir(spark, "reconciliation"), cfg)
+
+
 def card_alias_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card -> customer id pairs used to resolve sales cards."""
     return M.card_alias_pairs(read_table(spark, tables_dir, "card_alias"))
@@ -72,12 +129,12 @@ def build_sales_mart(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFA
     """Transaction mart of the run's brand, region and window, as stored or else built here."""
     if cfg.marts_dir:
         return spark.read.parquet(f"{cfg.marts_dir}/transaction")
-    t = {n: read_table(spark, tables_dir, n) for n in (
-        "pos_lines", "card_alias", "sku_versions", "main_categories", "subcat_versions",
-        "shop_versions")}
-    return M.sales_mart(t["pos_lines"], t["card_alias"], t["sku_versions"],
-                        t["main_categories"], t["subcat_versions"], t["shop_versions"],
-                        cfg.start, cfg.end, cfg.brand, cfg.region)
+    dimensions = [read_table(spark, tables_dir, n) for n in (
+        "card_alias", "sku_versions", "main_categories", "subcat_versions", "shop_versions")]
+    scope = (cfg.start, cfg.end, cfg.brand, cfg.region)
+    if cfg.lines_dir:
+        return M.mart_of_lines(read_clean_lines(spark, cfg.lines_dir), *dimensions, *scope)
+    return M.sales_mart(read_table(spark, tables_dir, "pos_lines"), *dimensions, *scope)
 
 
 def build_first_purchase(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:

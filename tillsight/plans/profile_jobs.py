@@ -195,7 +195,7 @@ def cross_subcat_customers(spark: SparkSession, tables_dir: str, cfg: RunConfig
 
 def _tagged_lines(labelled, tag_table, cfg):
     ls = P.in_window(labelled, cfg.start, cfg.end)
-    joined = spread_join(ls, tag_table.select("item_desc", "tags"), "item_desc", by="order_date", how="inner")
+    joined = spread_join(ls, tag_table.select("item_desc", "tags"), "item_desc", how="inner")
     return joined.select("*", F.explode("tags").alias("tag"))
 
 

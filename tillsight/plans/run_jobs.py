@@ -13,6 +13,7 @@ simply written again (overwrite).
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tillsight.plans import mart_jobs, model_jobs
 from tillsight.plans.config import DEFAULT_RUN, RunConfig, report_folder
 from tillsight.plans.feature_jobs import FeatureMatrix
 from tillsight.sources import read_table, work_dir, write_csv, write_table
-from tillsight.sources.sinks import exists
+from tillsight.sources.sinks import exists, stored
 
 RUN_STEPS = ("marts", "tags", "features", "scoring", "reports")
 
@@ -56,6 +57,13 @@ def contact_list_export(spark: SparkSession, tables_dir: str, cfg: RunConfig = D
                            work_dir(spark, "contact_list"), cfg, run_date)
 
 
+def segment_count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers for each segment label as one row, written as one CSV file."""
+    counts = CT.segment_counts(mart_jobs.segment_labels(spark, tables_dir))
+    write_csv(counts, work_dir(spark, "segment_counts"))
+    return counts
+
+
 def report_bundle(labelled: DataFrame, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Segment counts and main/sub share of wallet as one long report table."""
     counts = P.segment_count_rollup(labelled).select(
@@ -164,8 +172,7 @@ def _run_scoring(spark, tables_dir, model_dir, run_dir, cfg):
     write_table(scored, f"{run_dir}/scoring/assignment")
 
 
-def _assignments(spark, run_dir):
-    scored = spark.read.parquet(f"{run_dir}/scoring/assignment")
+def _assignments(scored: DataFrame) -> DataFrame:
     main = scored.select("vip_main_no", F.lit("main").alias("model_level"), "persona")
     sub = scored.where(F.col("sub_persona").isNotNull()).select(
         "vip_main_no", F.lit("sub").alias("model_level"), F.col("sub_persona").alias("persona"))
@@ -173,7 +180,7 @@ def _assignments(spark, run_dir):
 
 
 def _run_reports(spark, tables_dir, model_dir, run_dir, cfg):
-    labels = segment_labels(_assignments(spark, run_dir))
+    labels = segment_labels(_assignments(spark.read.parquet(f"{run_dir}/scoring/assignment")))
     mart = spark.read.parquet(f"{run_dir}/marts/transaction")
     labelled = labelled_sales(mart, labels, cfg.brand, cfg.exclude_staff).persist()
     write_report_bundle(spark, labelled, f"{run_dir}/reports", cfg)
@@ -241,3 +248,39 @@ def run_restart(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_R
                                           F.col("checksum").alias("clean_checksum"))
     return (a.join(b, ["step", "table"], "full")
             .withColumn("same", (F.col("rows") == F.col("clean_rows")) & (F.col("checksum") == F.col("clean_checksum"))))
+
+
+# -- comparison of two runs ----------------------------------------------------------
+
+def scored_customers(spark: SparkSession, tables_dir: str, model: model_jobs.TrainedModel, cfg: RunConfig) -> DataFrame:
+    """(vip_main_no, tag, amount) of every customer scored in the window of ``cfg``, written once."""
+    folder = work_dir(spark, "scored_customers")
+    mart_jobs.write_marts(spark, tables_dir, folder, cfg)
+    cfg = replace(cfg, marts_dir=folder)
+    scored = write_table(model_jobs.score(spark, tables_dir, model, cfg), f"{folder}/assignment")
+    labels = segment_labels(_assignments(spark.read.parquet(scored)), model.split_code)
+    spent = FE.feature_sales(spark.read.parquet(f"{folder}/transaction")).groupBy("vip_main_no").agg(
+        F.sum("net_amt_hkd").alias("amount"))
+    return stored(labels.select("vip_main_no", F.col("persona").alias("tag")).join(spent, "vip_main_no", "left"), "scored")
+
+
+def compare_runs(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Customers and their spend by (previous_tag, current_tag) of two runs of :func:`scored_customers`."""
+    def side(run: DataFrame, name: str) -> DataFrame:
+        return run.select("vip_main_no", F.col("tag").alias(f"{name}_tag"), F.col("amount").alias(f"{name}_amount"),
+                          F.lit(True).alias(name))
+
+    both = side(previous, "previous").join(side(current, "current"), "vip_main_no", "full")
+    tags = [F.when(F.col(n).isNull(), "Not scored").otherwise(F.col(f"{n}_tag")).alias(f"{n}_tag")
+            for n in ("previous", "current")]
+    return both.groupBy(*tags).agg(F.count("*").alias("customers"), *(
+        F.sum(f"{n}_amount").cast("decimal(20,0)").alias(f"{n}_amount") for n in ("previous", "current")))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN,
+                      previous_as_of: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """How customers moved between segments from an earlier run to that of ``cfg``, with the model of the tables."""
+    model = model_jobs.model_of_tables(spark, tables_dir)
+    runs = [scored_customers(spark, tables_dir, model, replace(cfg, as_of=day, window=None))
+            for day in (previous_as_of, cfg.as_of)]
+    return compare_runs(*runs)

@@ -74,8 +74,12 @@ latest_shop_version AS (
     WHERE shop_brand = '$brand' AND shop_code IS NOT NULL AND modified_date IS NOT NULL)
   WHERE d = mx
 ),
+full_invoice_totals AS (
+  SELECT sales_main_key, sum(sold_qty) AS total
+  FROM resolved_lines WHERE sales_main_key IS NOT NULL GROUP BY sales_main_key
+),
 kept_lines AS (
-  SELECT l.* FROM resolved_lines l JOIN invoice_totals t USING (sales_main_key)
+  SELECT l.* FROM resolved_lines l JOIN full_invoice_totals t USING (sales_main_key)
   WHERE t.total <> 0
 ),
 sales_mart AS (

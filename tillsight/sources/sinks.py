@@ -47,6 +47,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh work folder and read back, which cuts its lineage."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_table(df, work_dir(spark, name)))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sort_by: tuple[str, ...] = ()) -> str:
     """Write a report as one CSV file with a header, its lines sorted by ``sort_by``.
 

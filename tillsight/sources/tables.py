@@ -57,6 +57,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("shop_code", _S), ("shop_desc", _S), ("city_district", _S), ("modified_date", _TS),
         ("shop_brand", _S), ("region_key", _S),
     ),
+    "model_features": _schema(("feature", _S), ("feature_mean", T.DoubleType()), ("feature_std", T.DoubleType())),
+    "model_centres": _schema(("model_level", _S), ("persona", T.LongType()), ("feature", _S), ("centre", T.DoubleType())),
     "tag_keywords": _schema(("tag_set", _S), ("tag", _S), ("keyword", _S), ("pos", T.IntegerType())),
 }
 

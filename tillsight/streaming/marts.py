@@ -142,7 +142,9 @@ def start_sales_mart_stream(spark: SparkSession, source: str, card_alias: DataFr
             in_key_months = F.col("order_month").isin(*[k for k in key_months if k is not None])
             if any(k is None for k in key_months):
                 in_key_months = in_key_months | F.col("order_month").isNull()
-            keep = M.nonzero_invoices(store.where(in_key_months).join(month_keys, "sales_main_key", "left_semi"))
+            lines = store.where(in_key_months).join(month_keys, "sales_main_key", "left_semi")
+            keep = (lines.select("sales_main_key", "vip_main_no", "sold_qty", M.line_mark().alias("line")).distinct()
+                    .groupBy("sales_main_key").agg(F.sum("sold_qty").alias("total")).where("total <> 0"))
             scoped = month_lines.where(
                 F.col("order_date").between(F.lit(lo), F.lit(hi))
                 & (F.col("shop_brand") == brand) & (F.col("region_key") == region)
@@ -161,6 +163,7 @@ def read_stream_mart(spark: SparkSession, store_dir: str) -> DataFrame:
     """The maintained transaction mart (all month folders)."""
     path = f"{store_dir}/mart"
     if not exists(spark, path):
-        schema = ", ".join(f"{c} string" for c in M.SALES_MART_COLUMNS)
+        kinds = {"order_date": "date", "sold_qty": "int", "net_amt_hkd": "decimal(10,0)"}
+        schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in M.SALES_MART_COLUMNS)
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*M.SALES_MART_COLUMNS)
