@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ SMALL = 24
 BLOCK_SHINGLES, BLOCK_SETS = 250_000, 1000
 #: The hash range, a fifth of all, whose shingles are compared first.
 PART = np.uint64((1 << 64) // 5)
+#: List entries that are matched together.
+BUCKET = 500_000
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,9 +109,9 @@ def subset_entries(s: np.ndarray, percent: int, most_total: int) -> np.ndarray:
     return mix(np.array(left, np.uint64) ^ np.uint64(0x5EED))
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
+def _lists(arrays: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    flat = np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)
+    flat = np.concatenate(arrays or [np.empty(0, kind)]).view(kind)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
@@ -167,12 +170,12 @@ def _small_entries(features: DataFrame, percent: int, bound: int) -> DataFrame:
     def run(batches):
         for batch in _pieces(batches):
             sets = [np.array(s, np.int64).view(np.uint64) for s in batch["small"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists([
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["print_a"], _lists([
                 np.concatenate((subset_entries(s, percent, bound), list_entries(s, percent, bound)))
-                for s in sets])], ["doc_id", "entries"])
+                for s in sets])], ["doc_id", "print_a", "entries"])
 
-    return features.filter(F.size("small") > 0).select("doc_id", "small").mapInArrow(
-        run, "doc_id long, entries array<long>")
+    return features.filter(F.size("small") > 0).select("doc_id", "print_a", "small").mapInArrow(
+        run, "doc_id long, print_a long, entries array<long>")
 
 
 def _strips(count: int, rows: int = 128) -> Iterator[slice]:
@@ -239,18 +242,65 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[other], "b": root[other]})
 
 
-def _in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Rows of (doc_id, pivot) with their sets, dealt so that each two of a group meet.
+def _packed(entries: DataFrame, buckets: int) -> DataFrame:
+    """List entries dealt into buckets by their hash: a row holds those of many documents as bytes.
+
+    Of copies within a batch only the one with the smallest doc_id sends entries.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, prints = batch["doc_id"].to_numpy(), batch["print"].to_numpy()
+            order = np.argsort(ids, kind="stable")
+            first = np.sort(order[np.unique(prints[order], return_index=True)[1]])
+            lists = batch["entries"].take(pa.array(first))
+            keys = lists.flatten().to_numpy().view(np.uint64)
+            owner = np.repeat(ids[first], lists.value_lengths().to_numpy())
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            keys, owner = (keys // np.uint64(buckets)).astype(np.uint32)[order], owner[order]
+            names, starts = np.unique(bucket[order], return_index=True)
+            ends = [*starts[1:], len(keys)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(names), *(pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
+                                   for x in (keys, owner))], ["bucket", "keys", "owners"])
+
+    return entries.select("doc_id", "print", "entries").mapInArrow(run, "bucket long, keys binary, owners binary")
+
+
+def _met(table: pa.Table) -> pa.Table:
+    """(doc_id, pivot) of the documents in a bucket that share an entry; pivot is the smallest with it."""
+    keys, owners = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint32), ("owners", np.int64)))
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    new = np.concatenate(([True], keys[1:] != keys[:-1]))
+    pivots = owners[np.flatnonzero(new)][np.cumsum(new) - 1]
+    pairs = np.unique(np.stack((owners, pivots), 1)[owners > pivots], axis=0)
+    return pa.table({"doc_id": pairs[:, 0], "pivot": pairs[:, 1]})
+
+
+def _in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of (doc_id, pivot) with their sets, dealt so that each two that may be linked meet.
 
     A group is cut into blocks of bounded size; ``i`` and ``j`` name two blocks.
+    Linked sets have similar sizes, so a group of several blocks is first cut
+    into bands of sizes, and each set goes to its own band and the next one.
     """
-    parts = members.join(sets.select("doc_id", "n"), "doc_id").groupBy("pivot").agg(F.greatest(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("parts")).filter("parts > 1")
+    def parts(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(
+            F.count("*") / BLOCK_SETS)).alias("parts")).filter("parts > 1")
+
+    sized = members.join(sets.select("doc_id", "n"), "doc_id")
+    band = F.floor(F.log("n") / (1.0001 * log(100 / percent)))
+    banded = (spread_join(sized, parts(sized, "pivot"), "pivot")
+              .withColumn("band", F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(-1).cast("long")))
+                                            .otherwise(F.array(band, band + 1)))).drop("parts"))
+    large = parts(banded.filter("band >= 0"), "pivot", "band").withColumn("group", F.xxhash64("pivot", "band"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    return (spread_join(members, parts, "pivot", by="doc_id")
+    return (spread_join(banded.withColumn("group", F.xxhash64("pivot", "band")), large.select("group", "parts"),
+                        "group")
             .withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("own", own)
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            .select("doc_id", "pivot", F.least("own", "with").alias("i"),
+            .select("doc_id", "pivot", "band", F.least("own", "with").alias("i"),
                     F.greatest("own", "with").alias("j")).join(sets, "doc_id"))
 
 
@@ -273,19 +323,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     sizes = {r[0]: r[1] for r in features.filter(F.size("small") > 0)
              .groupBy("n_shingles").count().collect()}   # at most SMALL rows
     bound = enumeration_bound(sizes, percent)
-    entries = (features.select("doc_id", "entries").union(_small_entries(features, percent, bound))
-               .filter("doc_id is not null").select("doc_id", F.explode("entries").alias("entry")))
+    entries = (features.select("doc_id", "entries", "print_a").union(
+        _small_entries(features, percent, bound).select("doc_id", "entries", "print_a"))
+        .filter("doc_id is not null and size(entries) > 0").withColumnRenamed("print_a", "print"))
+    total = features.agg(F.sum(F.size("entries") + 2 * F.size("small"))).first()[0] or 0
 
     rows = features.select("doc_id", "n_shingles", F.struct("print_a", "print_b", "n_shingles").alias("print"))
     repeated = (rows.filter("n_shingles > 0").groupBy("print")
                 .agg(F.min("doc_id").alias("node"), F.count("*").alias("rows")).filter("rows > 1"))
-    classes = stored(spread_join(rows, repeated.select("print", "node"), "print", by="doc_id")
+    classes = stored(spread_join(rows, repeated.select("print", "node"), "print")
                      .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "classes")
 
-    shared = (entries.groupBy("entry").agg(F.min("doc_id").alias("pivot"),
-                                           F.max("doc_id").alias("last"))
-              .filter("pivot < last").select("entry", "pivot"))
-    met = entries.join(shared, "entry").filter("doc_id > pivot").select("doc_id", "pivot").distinct()
+    met = _packed(entries, 1 + total // BUCKET).groupBy("bucket").applyInArrow(
+        _met, "doc_id long, pivot long").distinct()
     # copies of one text meet in all their lists; only one of them goes on
     copies = classes.filter("doc_id <> node").select("doc_id").distinct()
     met = stored(met.join(copies, "doc_id", "left_anti"), "candidates")
@@ -298,16 +348,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
             found = [shingles(w, size) for w in text_words(batch["text"].to_pylist(), LOWER)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in found], pa.int64()), _lists(found),
-                _lists([s[:np.searchsorted(s, PART)] for s in found]),
+                _lists([np.unique(s[:np.searchsorted(s, PART)] >> np.uint64(30)).astype(np.uint32)
+                        for s in found], np.int32),
             ], ["doc_id", "n", "shingles", "part"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     whole = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, n long, shingles array<long>, part array<long>"), "sets")
+        sets, "doc_id long, n long, shingles array<long>, part array<int>"), "sets")
     members = stored(
-        _in_blocks(members, whole.drop("shingles")).groupBy("pivot", "i", "j").applyInArrow(
+        _in_blocks(members, whole.drop("shingles"), percent).groupBy("pivot", "band", "i", "j").applyInArrow(
             lambda t: _possible(t, percent), "doc_id long, pivot long").distinct(), "members")
-    edges = _in_blocks(members, whole.drop("part")).groupBy("pivot", "i", "j").applyInArrow(
+    edges = _in_blocks(members, whole.drop("part"), percent).groupBy("pivot", "band", "i", "j").applyInArrow(
         lambda t: _linked(t, percent), "a long, b long")
 
     joined = connected_components(edges, "a", "b")

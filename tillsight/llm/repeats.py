@@ -29,7 +29,7 @@ from tillsight.llm.words import mix
 #: Different pieces that are sorted together at most.
 GROUP = 1000
 #: Bytes that the quicksort compares, and how many it takes as one character.
-SHALLOW, WIDE = 32, 8
+SHALLOW, WIDE = 16, 8
 _BASE = 0xD6E8FEB86659FD93
 _BYTE = np.random.default_rng(400).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -130,6 +130,9 @@ def sorted_suffixes(texts: list[bytes], length: int) -> Iterator[list[tuple[int,
         group, depth = stack.pop()
         if len(group) == 1:
             yield group
+        elif len(group) == 2:
+            first, second = (texts[t][at:at + length] for t, at in group)
+            yield from [group] if first == second else [[g] for g in (group if first < second else group[::-1])]
         elif depth >= min(SHALLOW, length):
             for same in _blind_trie([texts[t][at:at + length] for t, at in group]):
                 yield [group[k] for k in same]
@@ -253,6 +256,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         cut, "doc_id long, mark long, cuts array<struct<start: long, n: long, key: long, print: long>>"), "pieces")
     flat = all_pieces.selectExpr("doc_id", "mark", "inline(cuts)")
     again = flat.groupBy("key").agg(F.count("*").alias("all")).filter("all > 1").select("key")
+    again = stored(again, "keys")   # then Spark can split the join where a key has very many pieces
     met = stored(flat.join(again, "key"), "met")
 
     kinds = stored(met.groupBy("key", "print").agg(
