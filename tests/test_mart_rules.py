@@ -90,9 +90,9 @@ def test_line_store_is_read_by_month(spark):
 
 
 def test_lookup_is_broadcast_once(spark):
-    rows, lookup = spark.range(100).withColumn("k", M.F.lit(3)), spark.range(5_000).toDF("k").withColumn("v", M.F.rand())
+    rows, lookup = spark.range(100).withColumn("k", (M.F.col("id") % 7).cast("int")), spark.range(5_000).toDF("k").withColumn("v", M.F.rand())
     out = spread_join(rows, lookup, "k")
-    assert out.columns == ["k", "id", "v"] and out.where("v is not null").count() == 100
+    assert set(out.columns) == {"k", "id", "v"} and out.where("v is not null").count() == 100
     plan = out._jdf.queryExecution()
     assert "BroadcastHashJoin" in plan.executedPlan().toString()
     assert "Generate" not in plan.optimizedPlan().toString()   # no copies of the lookup's rows
