@@ -26,6 +26,7 @@ PAGES = [
     (f"<div class='content no-sidebar'><article><p>{STORY}</p></article></div>", [STORY]),
     (f"<div class='top-banner'><main><p>{STORY}</p></main></div><div class=sidebar><article><p>{STORY}</p></article></div>"
      f"<section class=comments><article><p>{STORY}</p></article></section>", [STORY]),
+    (f"<body><form><h1>{STORY}</h1><div><p>{STORY}</p></div></form><script>{'x = 1; ' * 900}</script></body>", [STORY] * 2),
     ("<article><p>unclosed <a href='x>broken</p><p>next</article>", None),
     ("", []), ("<", None), ("<p", []), ("&am <article>5 &lt; 6 &copy</article>", None),
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tillsight.llm.url_filter import host_scores, judged_urls
+from tillsight.llm.url_filter import host_links, host_scores, judged_urls
 
 SCHEMA = "page_id long, url string, html string, host string, score int"
 
@@ -37,6 +37,26 @@ def test_links_decide_unruled_hosts(spark):
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block", 7: "block"}
 
 
+def test_unclosed_tags_take_linear_time(spark):
+    html = "<a " * 300_000 + "<a href='https://b.org/'>"   # made up: took minutes when each tag was read to the end
+    links = host_links(spark.createDataFrame([("http://a.com", html)], "url string, html string"))
+    assert [tuple(r) for r in links.collect()] == [("a.com", "b.org", 1)]
+
+
+def test_distrust_follows_reversed_links(spark):
+    links = [("a", "bad", 1), ("b", "a", 2), ("c", "bad", 1), ("bad", "d", 1)]
+    got = {r.host: r.distrust for r in host_scores(
+        spark.createDataFrame(links, "source string, target string, links long"),
+        spark.createDataFrame([("bad", 0, 1)], "host string, trusted int, distrusted int")).collect()}
+    rank = {"bad": 1.0}
+    for _ in range(200):
+        new = {}
+        for s, t, n in links:
+            new[s] = new.get(s, 0) + 0.7 * rank.get(t, 0) * n / sum(k for _, u, k in links if u == t)
+        rank = new | {"bad": new.get("bad", 0) + 1 - sum(new.values())}
+    assert {h: v for h, v in got.items() if v} == {h: pytest.approx(v, abs=1e-5) for h, v in rank.items() if v}
+
+
 def test_scores(spark):
     links = [("a", "b", 1), ("b", "c", 3), ("b", "a", 1), ("c", "a", 1), ("d", "c", 2), ("a", "e", 1)]
     got = {r.host: r.trust for r in host_scores(
@@ -50,4 +70,4 @@ def test_scores(spark):
             new[t] = new.get(t, 0) + 0.7 * rank.get(s, 0) * n / sum(k for u, _, k in links if u == s)
         lost = 1 - sum(new.values())
         rank = {h: new.get(h, 0) + lost * seed.get(h, 0) for h in {*new, *seed}}
-    assert {h: pytest.approx(v, abs=0.01) for h, v in rank.items()} == got
+    assert {h: pytest.approx(v, abs=1e-5) for h, v in rank.items()} == got

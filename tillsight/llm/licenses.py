@@ -8,6 +8,7 @@ most templates drop out of a document before any passage is compared.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Sequence
 from math import ceil
 
@@ -88,13 +89,14 @@ class Templates:
         found = [((self.sizes[t] > 30) + (self.sizes[t] > 600), *p, t)
                  for t in np.flatnonzero(held.sum(1) >= self.needs).tolist()
                  for p in self._best(column[held[t]], hits[held[t]], t)]
-        taken: list[tuple[int, int, dict]] = []
+        taken: list[tuple[int, int, dict]] = []   # in text order, none overlaps another
         for _, dice, _, start, length, template in sorted(found, reverse=True):
             start, end = -start, length - start + 1
-            if all(end <= a or b <= start for a, b, _ in taken):
-                taken.append((start, end, {"license": self.names[template], "first_word": start,
-                                           "n_words": end - start, "dice": dice}))
-        return [x for _, _, x in sorted(taken, key=lambda x: x[0])]
+            at = bisect(taken, start, key=lambda x: x[0])
+            if (not at or taken[at - 1][1] <= start) and (at == len(taken) or end <= taken[at][0]):
+                taken.insert(at, (start, end, {"license": self.names[template], "first_word": start,
+                                               "n_words": end - start, "dice": dice}))
+        return [x for _, _, x in taken]
 
 
 _FIELDS = [("license", T.StringType(), pa.string()), ("first_word", T.LongType(), pa.int64()),

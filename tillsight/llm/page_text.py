@@ -44,6 +44,8 @@ _SHUT = re.compile(
 #: Classes that tell what else a page has, such as has-sidebar.
 _LAYOUT = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.I)
 _FORM_END = re.compile(r"</form\b", re.I)
+#: What only a page holds, and what other large forms may hold as well.
+_PAGE_FRAME = re.compile(r"<(?:article|h1|header|main|nav|section)\b", re.I)
 _PAGE_PART = re.compile(r"<(?:article|div|h1|header|main|nav|section|table)\b", re.I)
 _INSIDE = re.compile(r"(?:^|[\s_-])(?:article|articlebody|entry|post|story|main)(?:$|[\s_-])", re.I)
 #: Kinds of page sections, as the tree sees them.
@@ -73,6 +75,8 @@ def _section(name: str, attributes: str, around: float) -> float:
 
 def _page_wide(html: str, start: int, end: int) -> bool:
     """Whether a form from ``start`` to ``end`` is a wrapper of the page and not a part of it."""
+    if _PAGE_FRAME.search(html, start, end):
+        return True
     body = max(html.find("<body", 0, start), 0)
     return 2 * (end - start) > len(html) - body and bool(_PAGE_PART.search(html, start, end))
 

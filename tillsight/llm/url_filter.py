@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LINK = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
+_LINK = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
 #: (rule, verdict); a rule is a host, which includes its subdomains, and the start of a path.
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -57,7 +57,7 @@ def host_links(pages: DataFrame) -> DataFrame:
             F.count("*").alias("links"))
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.7, exact: float = 0.02) -> DataFrame:
+def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.7, exact: float = 1e-6) -> DataFrame:
     """(host, trust, distrust) by personalised PageRank from ``seeds`` (host, trusted, distrusted).
 
     Both scores are spread in the same passes, distrust over reversed links.
