@@ -121,8 +121,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
-def shingle_features(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: doc_id, number of shingles, 128-bit fingerprint, list entries, small sets."""
+def shingle_features(docs: DataFrame, size: int) -> DataFrame:
+    """Per row: doc_id, number of shingles, 128-bit fingerprint, small sets."""
     def run(batches):
         for batch in _pieces(batches):
             sets = [shingles(w, size) for w in text_words(batch["text"].to_pylist(), LOWER)]
@@ -132,13 +132,12 @@ def shingle_features(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                 *(pa.array(np.array([p[i] for p in prints], np.uint64).view(np.int64))
                   for i in (0, 1)),
-                _lists([s[:0] if len(s) <= SMALL else list_entries(s, percent) for s in sets]),
                 _lists([s if len(s) <= SMALL else s[:0] for s in sets]),
-            ], ["doc_id", "n_shingles", "print_a", "print_b", "entries", "small"])
+            ], ["doc_id", "n_shingles", "print_a", "print_b", "small"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, print_a long, print_b long, "
-             "entries array<long>, small array<long>")
+             "small array<long>")
 
 
 def enumeration_bound(sizes: dict[int, int], percent: int) -> int:
@@ -166,16 +165,48 @@ def enumeration_bound(sizes: dict[int, int], percent: int) -> int:
     return min(range(0, most + 1), key=cost)
 
 
-def _small_entries(features: DataFrame, percent: int, bound: int) -> DataFrame:
-    def run(batches):
+def _packed(ids: np.ndarray, entries: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """List entries of many documents, dealt into buckets by their hash: a row holds those of one bucket as bytes."""
+    keys = np.concatenate([np.empty(0, np.uint64), *entries])
+    owner = np.repeat(ids, list(map(len, entries)))
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    keys, owner = (keys // np.uint64(buckets)).astype(np.uint32)[order], owner[order]
+    names, starts = np.unique(bucket[order], return_index=True)
+    ends = np.append(starts, len(keys))[1:]
+    return pa.RecordBatch.from_arrays([pa.array(names), *(
+        pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()) for x in (keys, owner))],
+        ["bucket", "keys", "owners"])
+
+
+_PACKED = "bucket long, keys binary, owners binary"
+
+
+def _large_entries(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """Packed entries of the large sets; of copies in one batch only the smallest doc_id sends any."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _pieces(batches, 2000):
+            batch = batch.sort_by("doc_id")
+            sets: dict[int, tuple[int, np.ndarray]] = {}
+            for doc_id, words in zip(batch["doc_id"].to_pylist(), text_words(batch["text"].to_pylist(), LOWER), strict=True):
+                s = shingles(words, size)
+                if len(s) > SMALL:
+                    sets.setdefault(int(mix(s).sum(dtype=np.uint64)), (doc_id, s))
+            yield _packed(np.array([i for i, _ in sets.values()], np.int64),
+                          [list_entries(s, percent) for _, s in sets.values()], buckets)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null").mapInArrow(run, _PACKED)
+
+
+def _small_entries(features: DataFrame, percent: int, bound: int, buckets: int) -> DataFrame:
+    """Packed entries of the small sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
             sets = [np.array(s, np.int64).view(np.uint64) for s in batch["small"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["print_a"], _lists([
-                np.concatenate((subset_entries(s, percent, bound), list_entries(s, percent, bound)))
-                for s in sets])], ["doc_id", "print_a", "entries"])
+            yield _packed(batch["doc_id"].to_numpy(), [np.concatenate((
+                subset_entries(s, percent, bound), list_entries(s, percent, bound))) for s in sets], buckets)
 
-    return features.filter(F.size("small") > 0).select("doc_id", "print_a", "small").mapInArrow(
-        run, "doc_id long, print_a long, entries array<long>")
+    return features.filter("doc_id is not null and size(small) > 0").select("doc_id", "small").mapInArrow(run, _PACKED)
 
 
 def _strips(count: int, rows: int = 128) -> Iterator[slice]:
@@ -242,31 +273,6 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[other], "b": root[other]})
 
 
-def _packed(entries: DataFrame, buckets: int) -> DataFrame:
-    """List entries dealt into buckets by their hash: a row holds those of many documents as bytes.
-
-    Of copies within a batch only the one with the smallest doc_id sends entries.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, prints = batch["doc_id"].to_numpy(), batch["print"].to_numpy()
-            order = np.argsort(ids, kind="stable")
-            first = np.sort(order[np.unique(prints[order], return_index=True)[1]])
-            lists = batch["entries"].take(pa.array(first))
-            keys = lists.flatten().to_numpy().view(np.uint64)
-            owner = np.repeat(ids[first], lists.value_lengths().to_numpy())
-            bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            keys, owner = (keys // np.uint64(buckets)).astype(np.uint32)[order], owner[order]
-            names, starts = np.unique(bucket[order], return_index=True)
-            ends = [*starts[1:], len(keys)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(names), *(pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
-                                   for x in (keys, owner))], ["bucket", "keys", "owners"])
-
-    return entries.select("doc_id", "print", "entries").mapInArrow(run, "bucket long, keys binary, owners binary")
-
-
 def _met(table: pa.Table) -> pa.Table:
     """(doc_id, pivot) of the documents in a bucket that share an entry; pivot is the smallest with it."""
     keys, owners = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint32), ("owners", np.int64)))
@@ -319,14 +325,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     within the group of the list's smallest document, so no task holds a whole
     group and pairs never become rows.
     """
-    features = stored(shingle_features(docs, size, percent), "shingles")
+    features = stored(shingle_features(docs, size), "shingles")
     sizes = {r[0]: r[1] for r in features.filter(F.size("small") > 0)
              .groupBy("n_shingles").count().collect()}   # at most SMALL rows
     bound = enumeration_bound(sizes, percent)
-    entries = (features.select("doc_id", "entries", "print_a").union(
-        _small_entries(features, percent, bound).select("doc_id", "entries", "print_a"))
-        .filter("doc_id is not null and size(entries) > 0").withColumnRenamed("print_a", "print"))
-    total = features.agg(F.sum(F.size("entries") + 2 * F.size("small"))).first()[0] or 0
+    # a set has about as many entries as it may have other shingles, for each of two widths
+    total = (features.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 50
+    buckets = 1 + total // BUCKET
+    entries = _large_entries(docs, size, percent, buckets).union(_small_entries(features, percent, bound, buckets))
 
     rows = features.select("doc_id", "n_shingles", F.struct("print_a", "print_b", "n_shingles").alias("print"))
     repeated = (rows.filter("n_shingles > 0").groupBy("print")
@@ -334,7 +340,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     classes = stored(spread_join(rows, repeated.select("print", "node"), "print")
                      .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "classes")
 
-    met = _packed(entries, 1 + total // BUCKET).groupBy("bucket").applyInArrow(
+    met = entries.groupBy("bucket").applyInArrow(
         _met, "doc_id long, pivot long").distinct()
     # copies of one text meet in all their lists; only one of them goes on
     copies = classes.filter("doc_id <> node").select("doc_id").distinct()
