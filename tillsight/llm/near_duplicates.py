@@ -13,7 +13,10 @@ shingles, so
   lists as single shingles would.
 
 The boundary between the two is the one of least cost for the sizes at hand.
-Lists only propose candidates; every link is decided on whole shingle sets.
+Lists only propose candidates.  Documents with one common passage meet in them as
+well, so the sketches of a list's documents are compared first: the number of
+shingles in each of many hash ranges bounds how much two sets differ.  Every link
+is decided on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -36,8 +39,8 @@ from tillsight.operators.joins import spread_join
 SMALL = 24
 #: Shingles and sets that one comparison task holds of each of two blocks.
 BLOCK_SHINGLES, BLOCK_SETS = 250_000, 1000
-#: The hash range, a fifth of all, whose shingles are compared first.
-PART = np.uint64((1 << 64) // 5)
+#: Shingles for each range of a sketch, at most, and the number of ranges of a small set as a power of 2.
+PER_RANGE, LEAST_RANGES = 8, 5
 #: List entries that are matched together.
 BUCKET = 500_000
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
@@ -115,6 +118,13 @@ def _lists(arrays: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
+def sketch(s: np.ndarray) -> np.ndarray:
+    """Number of shingles (255 for more) in each of 2**k equal hash ranges; k rises with the size of the set."""
+    power = max(LEAST_RANGES, (len(s) // PER_RANGE).bit_length())
+    counts = np.bincount((s >> np.uint64(64 - power)).astype(np.int64), minlength=1 << power)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
@@ -122,7 +132,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.R
 
 
 def shingle_features(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: doc_id, number of shingles, 128-bit fingerprint, small sets."""
+    """Per row: doc_id, number of shingles, 128-bit fingerprint, small sets, sketch."""
     def run(batches):
         for batch in _pieces(batches):
             sets = [shingles(w, size) for w in text_words(batch["text"].to_pylist(), LOWER)]
@@ -133,11 +143,12 @@ def shingle_features(docs: DataFrame, size: int) -> DataFrame:
                 *(pa.array(np.array([p[i] for p in prints], np.uint64).view(np.int64))
                   for i in (0, 1)),
                 _lists([s if len(s) <= SMALL else s[:0] for s in sets]),
-            ], ["doc_id", "n_shingles", "print_a", "print_b", "small"])
+                pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
+            ], ["doc_id", "n_shingles", "print_a", "print_b", "small", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, print_a long, print_b long, "
-             "small array<long>")
+             "small array<long>, sketch binary")
 
 
 def enumeration_bound(sizes: dict[int, int], percent: int) -> int:
@@ -236,21 +247,27 @@ def _common(lists: pa.ListArray) -> np.ndarray:
 
 
 def _possible(table: pa.Table, percent: int) -> pa.Table:
-    """Members that a part of their shingles does not exclude from every link in the group.
+    """Members that their sketches do not exclude from every link in the group.
 
-    Two sets that differ in more shingles of one hash range than they may differ
-    in altogether cannot be linked.
+    Two sets differ in at least as many shingles as their numbers of shingles by
+    hash range do.  A longer sketch is summed up to the ranges of a shorter one.
     """
-    lists = table["part"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    whole, common = table["n"].to_numpy(), _common(lists)
+    table = table.sort_by("n")
+    sizes = table["n"].to_numpy()
+    counts = [np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()]
+    ranges = np.array(list(map(len, counts)))
+    most = np.searchsorted(sizes, 100 * sizes // percent, "right")   # larger sets are not linked
     may = np.zeros(len(sizes), bool)
-    for rows in _strips(len(sizes)):
-        differ = sizes[rows, None] + sizes - 2 * common[rows]
-        total = whole[rows, None] + whole
-        fits = differ <= total - 2 * -(-percent * total // (100 + percent))
-        np.fill_diagonal(fits[:, rows], False)
-        may[rows] = fits.any(1)
+    for width in np.unique(ranges):
+        first, last = np.searchsorted(ranges, [width, width + 1])
+        rows = np.array([c.reshape(width, -1).sum(1, dtype=np.int32) for c in counts[first:most[last - 1]]])
+        for i in range(first, last):
+            others = slice(i + 1, most[i])
+            differ = np.abs(rows[i + 1 - first:most[i] - first] - rows[i - first]).sum(1)
+            total = sizes[i] + sizes[others]
+            fits = differ <= total - 2 * -(-percent * total // (100 + percent))
+            may[others] |= fits
+            may[i] |= fits.any()
     return table.select(["doc_id", "pivot"]).filter(pa.array(may))
 
 
@@ -347,24 +364,21 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     met = stored(met.join(copies, "doc_id", "left_anti"), "candidates")
     members = met.union(met.select("pivot", "pivot").distinct())
 
-    needed = members.select("doc_id").distinct()
+    sketches = features.select("doc_id", F.col("n_shingles").alias("n"), "sketch")
+    members = stored(_in_blocks(members, sketches, percent).groupBy("pivot", "band", "i", "j").applyInArrow(
+        lambda t: _possible(t, percent), "doc_id long, pivot long").distinct(), "members")
 
     def sets(batches):
         for batch in _pieces(batches):
             found = [shingles(w, size) for w in text_words(batch["text"].to_pylist(), LOWER)]
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array([len(s) for s in found], pa.int64()), _lists(found),
-                _lists([np.unique(s[:np.searchsorted(s, PART)] >> np.uint64(30)).astype(np.uint32)
-                        for s in found], np.int32),
-            ], ["doc_id", "n", "shingles", "part"])
+                batch["doc_id"], pa.array([len(s) for s in found], pa.int64()), _lists(found)],
+                ["doc_id", "n", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    whole = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, n long, shingles array<long>, part array<int>"), "sets")
-    members = stored(
-        _in_blocks(members, whole.drop("shingles"), percent).groupBy("pivot", "band", "i", "j").applyInArrow(
-            lambda t: _possible(t, percent), "doc_id long, pivot long").distinct(), "members")
-    edges = _in_blocks(members, whole.drop("part"), percent).groupBy("pivot", "band", "i", "j").applyInArrow(
+    whole = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        sets, "doc_id long, n long, shingles array<long>"), "sets")
+    edges = _in_blocks(members, whole, percent).groupBy("pivot", "band", "i", "j").applyInArrow(
         lambda t: _linked(t, percent), "a long, b long")
 
     joined = connected_components(edges, "a", "b")
