@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.cleaning import text_to_date
+from tillsight.operators import customers as C
 from tillsight.operators import mart as M
 from tillsight.operators.segments import LABELLED_COLUMNS, labelled_sales as label_lines
 from tillsight.operators.segments import segment_labels as merge_segments
@@ -183,6 +184,18 @@ def first_purchase(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAUL
     return spark.read.parquet(path)
 
 
+def write_customer_numbers(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Store the customer number of every card and customer id in ``folder/numbers``, and sum up the customers."""
+    cards = stored(C.card_totals(clean_sales_lines(spark, tables_dir)), "card_totals")
+    numbers = C.customer_numbers(read_table(spark, tables_dir, "card_alias"), cards)
+    return C.merged_customers(spark.read.parquet(write_table(numbers, f"{folder}/numbers")), cards)
+
+
+def merged_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of each customer, where cards and customer ids that belong together are one customer."""
+    return write_customer_numbers(spark, tables_dir, work_dir(spark, "customers"))
+
+
 def segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged segment code and label per customer from stored assignments."""
     return merge_segments(read_table(spark, tables_dir, "persona_assign"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators import activity as A
 from tillsight.operators import cross_category as CC
 from tillsight.operators import new_joiners as NJ
 from tillsight.operators import profiles as P
@@ -13,6 +17,7 @@ from tillsight.plans.config import DEFAULT_RUN, RunConfig
 from tillsight.plans.feature_jobs import build_category_tags, build_item_tags
 from tillsight.plans.mart_jobs import (
     build_first_purchase, build_labelled_sales, latest_sku_version, written_sales_mart)
+from tillsight.sources import work_dir
 
 
 def _ls(spark, tables_dir, cfg, exclude_staff=None, mart=None):
@@ -222,3 +227,20 @@ def tag_profile(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_R
     return P.tag_profile(ls, {"item": build_item_tags(spark, tables_dir, cfg, mart),
                               "category": build_category_tags(spark, tables_dir, cfg, mart)},
                          cfg.start, cfg.end)
+
+
+def write_active_days(spark: SparkSession, tables_dir: str, folder: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Store who was active where on each day of the run's window, with one partition for each month."""
+    days = A.active_days(_ls(spark, tables_dir, cfg))
+    days.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(folder)
+    return spark.read.schema(days.schema).parquet(folder)
+
+
+def active_customer_trend(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT_RUN,
+                          since: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
+    """Customers active in the twelve months up to each month, with those gained and lost since the month before.
+
+    Sales count from ``since`` on; the first month reported is the one a year later.
+    """
+    days = write_active_days(spark, tables_dir, work_dir(spark, "active_days"), replace(cfg, window=(since, cfg.end)))
+    return A.customer_trend(days, since.replace(year=since.year + 1), cfg.end)

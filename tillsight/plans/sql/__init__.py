@@ -16,6 +16,8 @@ from string import Template
 from tillsight.plans.config import DEFAULT_RUN, RunConfig
 
 _HERE = Path(__file__).parent
+#: Jobs that report over more than the run's window.
+OWN_WINDOWS = {"active_customer_trend": (dt.date(2021, 1, 1), dt.date(2024, 12, 31))}
 _VIEW_FILES = ("sales_mart_views.sql", "feature_views.sql")
 
 
@@ -30,8 +32,9 @@ def reference_query(name: str, cfg: RunConfig = DEFAULT_RUN, body: str | None =
     ``body`` replaces the job's own final ``SELECT`` (for statements kept
     elsewhere that build on the shared named subqueries).
     """
+    start, end = OWN_WINDOWS.get(name, (cfg.start, cfg.end))
     values = {
-        "start": cfg.start.isoformat(), "end": cfg.end.isoformat(), "brand": cfg.brand,
+        "start": start.isoformat(), "end": end.isoformat(), "brand": cfg.brand,
         "region": cfg.region, "as_of": cfg.end.isoformat(),
         "cutoff": cfg.new_joiner_cutoff.isoformat(), "run_date": cfg.as_of.isoformat(),
     }
