@@ -27,7 +27,7 @@ from tillsight.llm.words import mix
 
 MARK = "▁"
 #: Words whose encoding a task remembers, and words that it encodes at once.
-REMEMBERED, TOGETHER = 300_000, 20_000
+REMEMBERED, TOGETHER = 100_000, 20_000
 _PRIME = np.uint64(0x100000001B3)
 
 
@@ -175,13 +175,19 @@ def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def _id_lists(texts: pa.Array, model: PieceModel) -> pa.Array:
+    """The piece ids of each text; only some hundred texts have theirs as Python numbers at a time."""
+    kind = pa.list_(pa.int32())
+    return pa.concat_arrays([pa.array([], kind), *(
+        pa.array(_reused(model).encode(t or "" for t in texts.slice(at, 500).to_pylist()), kind)
+        for at in range(0, len(texts), 500))])
+
+
 def piece_ids(text: str | Column, model: PieceModel) -> Column:
     """The piece ids of a whole text; none if it is null or empty."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        rows = [ids for at in range(0, len(texts), 500)
-                for ids in _reused(model).encode(t or "" for t in texts.slice(at, 500).to_pylist())]
-        return pa.array(rows, pa.list_(pa.int32()))
+        return _id_lists(texts, model)
 
     return encode(text)
 

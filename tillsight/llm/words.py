@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-WINDOW = 1 << 20
+WINDOW = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
