@@ -49,6 +49,17 @@ def test_lines_that_differ_in_one_column_count_separately(spark, lines):
     assert [r.sales_main_key for r in keep.collect()] == ["S1-a"]
 
 
+def test_net_zero_filter_shuffles_lines_once(spark, capsys):
+    # made-up resolved lines: invoice, item and quantity
+    rows = spark.createDataFrame([("A", "i", 1), ("A", "i", 1), ("A", "j", -1), ("B", "i", 1), ("B", "i", 1), (None, "i", 1)],
+                                 "sales_main_key string, item_code string, sold_qty int")
+    rows = rows.withColumns({c: M.F.lit("x") for c in M.RESOLVED_COLUMNS if c not in rows.columns})
+    kept = M.net_zero_invoice_filter(rows)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [(r.sales_main_key, r.sold_qty) for r in kept.collect()] == [("B", 1), ("B", 1)]
+
+
 def test_line_of_a_card_with_two_customers_counts_twice(spark, lines):
     rows = lines(("a", "2", {}), ("a", "-1", {"vip_no": "8"}))
     assert outcomes(spark, rows)["a", 2, None][0] == "in_mart"
