@@ -49,6 +49,13 @@ def test_lines_that_differ_in_one_column_count_separately(spark, lines):
     assert [r.sales_main_key for r in keep.collect()] == ["S1-a"]
 
 
+def test_invoice_rules_keep_no_table_of_all_lines_in_memory(spark, lines, capsys):
+    M.scoped_invoices(M.typed_sales_lines(lines(("I", "1", {}))), M.card_alias_pairs(pairs(spark)), M.F.lit(True)).explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert [s for s in steps if "Window" in s and "_line" in s]
+    assert not [s for s in steps if "Aggregate" in s and "_line" in s]
+
+
 def test_net_zero_filter_shuffles_lines_once(spark, capsys):
     # made-up resolved lines: invoice, item and quantity
     rows = spark.createDataFrame([("A", "i", 1), ("A", "i", 1), ("A", "j", -1), ("B", "i", 1), ("B", "i", 1), (None, "i", 1)],
