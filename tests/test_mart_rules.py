@@ -82,6 +82,15 @@ def test_first_broken_rule_names_the_outcome(spark, lines):
     assert got == {k: k for k in broken} | {None: "no_invoice", "empty": "net_zero"}
 
 
+def test_lines_by_month_are_shuffled_once(spark, lines, capsys):
+    rows = lines(("a", "1", {}), ("a", " 1", {}), (None, "1", {"sales_date": None}), ("b", "1", {"sales_date": "2023-01-31"}))
+    found = M.clean_lines_by_month(rows)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted((str(r.order_month), r.invoice_no) for r in found.collect()) == [
+        ("202301", "b"), ("202405", "a"), ("None", None)]
+
+
 def test_reconciliation_adds_up_and_stores_left_out_lines(spark):
     folder, out = tables_dir("sf0.001"), work_dir(spark, "reconciliation_test")
     table = {r.outcome: r for r in mart_jobs.write_reconciliation(spark, folder, out).collect()}
