@@ -82,6 +82,17 @@ def test_first_broken_rule_names_the_outcome(spark, lines):
     assert got == {k: k for k in broken} | {None: "no_invoice", "empty": "net_zero"}
 
 
+def test_outcomes_shuffle_whole_lines_once_and_store_none(spark, lines):
+    rows = lines(("a", "1", {}), ("a", "1", {}), (None, "1", {}), (None, "1", {}), (None, "2", {}))
+    found = M.line_outcomes(rows, pairs(spark), "2024-01-01", "2024-12-31")
+    assert found.inputFiles() == []
+    assert sorted((r.outcome, r.sold_qty, r.copies) for r in found.collect()) == [
+        ("in_mart", 1, 2), ("no_invoice", 1, 2), ("no_invoice", 2, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [s for s in plan.splitlines() if "REPARTITION_BY_COL" in s]
+    assert len([s for s in shuffles if "ReusedExchange" not in s]) == 1 and len(shuffles) == 2
+
+
 def test_lines_by_month_are_shuffled_once(spark, lines, capsys):
     rows = lines(("a", "1", {}), ("a", " 1", {}), (None, "1", {"sales_date": None}), ("b", "1", {"sales_date": "2023-01-31"}))
     found = M.clean_lines_by_month(rows)
