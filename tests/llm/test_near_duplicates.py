@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tillsight.llm.near_duplicates import near_duplicate_groups
+from tillsight.llm.near_duplicates import _met, near_duplicate_groups
 
 
 def brute_force(rows, size, percent):
@@ -74,3 +74,21 @@ def test_odd_rows_and_empty_table(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [(None, 1, 5), (5, 1, 5), (5, 1, 5), (7, 0, 7), (None, 0, None)], key=str)
     assert near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_copies_send_no_list_entries(spark, monkeypatch):
+    """Copies in other partitions than the first one do not meet it bucket by bucket."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(table):
+        out = _met(table)
+        seen.add(out.num_rows)
+        return out
+
+    monkeypatch.setattr("tillsight.llm.near_duplicates._met", counted)
+    monkeypatch.setattr("tillsight.llm.near_duplicates.BUCKET", 100)
+    rows = [(i, " ".join(f"w{k}" for k in range(n))) for i, n in enumerate([90, 12] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, 4, 85).collect()}
+    assert got == {i: i % 2 for i, _ in rows}
+    assert seen.value == 0

@@ -220,6 +220,14 @@ def _small_entries(features: DataFrame, percent: int, bound: int, buckets: int)
     return features.filter("doc_id is not null and size(small) > 0").select("doc_id", "small").mapInArrow(run, _PACKED)
 
 
+def _entries(docs: DataFrame, features: DataFrame, left_out: DataFrame, size: int, percent: int, bound: int,
+             buckets: int) -> DataFrame:
+    """Packed entries of all sets but those of the documents in ``left_out`` (doc_id)."""
+    docs, features = (rows.withColumn("doc_id", F.col("doc_id").cast("long")).join(left_out, "doc_id", "left_anti")
+                      for rows in (docs.select("doc_id", "text"), features))
+    return _large_entries(docs, size, percent, buckets).union(_small_entries(features, percent, bound, buckets))
+
+
 def _strips(count: int, rows: int = 128) -> Iterator[slice]:
     """Rows of a square table in strips, so that only a strip needs wide numbers at a time."""
     return (slice(at, min(at + rows, count)) for at in range(0, count, rows))
@@ -349,7 +357,6 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     # a set has about as many entries as it may have other shingles, for each of two widths
     total = (features.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 50
     buckets = 1 + total // BUCKET
-    entries = _large_entries(docs, size, percent, buckets).union(_small_entries(features, percent, bound, buckets))
 
     rows = features.select("doc_id", "n_shingles", F.struct("print_a", "print_b", "n_shingles").alias("print"))
     repeated = (rows.filter("n_shingles > 0").groupBy("print")
@@ -357,10 +364,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     classes = stored(spread_join(rows, repeated.select("print", "node"), "print")
                      .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "classes")
 
-    met = entries.groupBy("bucket").applyInArrow(
-        _met, "doc_id long, pivot long").distinct()
-    # copies of one text meet in all their lists; only one of them goes on
+    # copies of one text would meet in all their lists; only one of them sends entries
     copies = classes.filter("doc_id <> node").select("doc_id").distinct()
+    only_copies = copies.join(classes.filter("doc_id = node"), "doc_id", "left_anti")
+    met = _entries(docs, features, only_copies, size, percent, bound, buckets).groupBy("bucket").applyInArrow(
+        _met, "doc_id long, pivot long").distinct()
     met = stored(met.join(copies, "doc_id", "left_anti"), "candidates")
     members = met.union(met.select("pivot", "pivot").distinct())
 
