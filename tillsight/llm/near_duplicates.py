@@ -366,7 +366,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     # copies of one text would meet in all their lists; only one of them sends entries
     copies = classes.filter("doc_id <> node").select("doc_id").distinct()
-    only_copies = copies.join(classes.filter("doc_id = node"), "doc_id", "left_anti")
+    only_copies = stored(copies.join(classes.filter("doc_id = node"), "doc_id", "left_anti"), "copies")
     met = _entries(docs, features, only_copies, size, percent, bound, buckets).groupBy("bucket").applyInArrow(
         _met, "doc_id long, pivot long").distinct()
     met = stored(met.join(copies, "doc_id", "left_anti"), "candidates")
